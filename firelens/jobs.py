@@ -12,9 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firelens.operators import clean as C
+from firelens.operators import dashboard as DB
+from firelens.operators import features as FE
 from firelens.operators import reports as R
+from firelens.operators import reproducible as RP
+from firelens.operators import risk as RK
+from firelens.operators import sampling as SA
 from firelens.operators import spacetime as ST
-from firelens.sources.tables import read_detections
+from firelens.plans import model_selection as MS
+from firelens.plans import stages as SG
+from firelens.plans import risk_model as RM
+from firelens.sources.tables import read_detections, read_table
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +129,106 @@ def cell_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.rolling_daily_counts(_clean(spark, tables_dir))
+
+
+# Risk model ------------------------------------------------------------------------------------
+
+SAMPLE_SIZE = 50_000
+SAMPLE_SEED = 42
+
+
+def _model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FE.model_input(_clean(spark, tables_dir))
+
+
+def _fitted(spark: SparkSession, tables_dir: str):
+    inputs = _model_input(spark, tables_dir)
+    return inputs, RM.fit_risk_model(inputs)
+
+
+def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs, model = _fitted(spark, tables_dir)
+    return RK.scored_points(model.score(inputs))
+
+
+def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model_input(spark, tables_dir)
+
+
+def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FE.standardized_features(_model_input(spark, tables_dir))
+
+
+def kmeans_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs, model = _fitted(spark, tables_dir)
+    return model.assign(model.standardize(inputs))
+
+
+def cluster_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, model = _fitted(spark, tables_dir)
+    return model.centers_frame(spark)
+
+
+def model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs, model = _fitted(spark, tables_dir)
+    return RM.metrics_frame(spark, model.k, RM.silhouette_score(model, inputs))
+
+
+def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, model = _fitted(spark, tables_dir)
+    return model.profile(spark)
+
+
+def risk_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, model = _fitted(spark, tables_dir)
+    return model.ranking(spark)
+
+
+def risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, model = _fitted(spark, tables_dir)
+    return RK.risk_profile(model.profile(spark), model.ranking(spark))
+
+
+def risk_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored points: every model-input row with its cluster and risk tier."""
+    return _scored(spark, tables_dir)
+
+
+def monthly_risk_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RK.monthly_risk_mix(_scored(spark, tables_dir))
+
+
+def cell_risk_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RK.cell_risk_map(_scored(spark, tables_dir))
+
+
+def tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DB.tier_counts(_scored(spark, tables_dir), read_table(spark, tables_dir, "tier_palette"))
+
+
+def dashboard_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SA.sample_exact(_scored(spark, tables_dir), SAMPLE_SIZE, SAMPLE_SEED)
+
+
+def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sample = SA.sample_exact(_scored(spark, tables_dir), SAMPLE_SIZE, SAMPLE_SEED)
+    return DB.map_points(sample, read_table(spark, tables_dir, "tier_palette"))
+
+
+def headline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean = _clean(spark, tables_dir)
+    inputs = FE.model_input(clean)
+    model = RM.fit_risk_model(inputs)
+    return DB.headline(R.overall_summary(clean), RM.silhouette_score(model, inputs))
+
+
+def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SG.stage_counts(read_detections(spark, tables_dir), SAMPLE_SIZE)
+
+
+def reproducible_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RP.reproducible_kmeans(FE.standardized_features(_model_input(spark, tables_dir)))
+
+
+def silhouette_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MS.silhouette_by_k(_model_input(spark, tables_dir))
