@@ -12,16 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firelens.operators import clean as C
+from firelens import schema as S
 from firelens.operators import dashboard as DB
+from firelens.operators import feed as FD
+from firelens.operators import landing as L
 from firelens.operators import features as FE
 from firelens.operators import reports as R
 from firelens.operators import reproducible as RP
 from firelens.operators import risk as RK
 from firelens.operators import sampling as SA
 from firelens.operators import spacetime as ST
+from firelens.plans import landing_ingest as LI
 from firelens.plans import model_selection as MS
+from firelens.plans import scoring as SC
+from firelens.plans import tables as TB
 from firelens.plans import stages as SG
 from firelens.plans import risk_model as RM
+from firelens.session import run_folder
 from firelens.sources.tables import read_detections, read_table
 
 
@@ -232,3 +239,83 @@ def reproducible_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silhouette_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MS.silhouette_by_k(_model_input(spark, tables_dir))
+
+
+# Near-real-time feed ---------------------------------------------------------------------------
+
+
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "nrt_detections")
+
+
+def _feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The de-duplicated clean feed in raw form (the batch form of the stream ingest)."""
+    return FD.feed_table(_feed(spark, tables_dir))
+
+
+def _archive_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.valid_rows(read_detections(spark, tables_dir))
+
+
+def feed_batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FD.batch_reconciliation(read_table(spark, tables_dir, "feed_batches"), _feed(spark, tables_dir))
+
+
+def feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FD.feed_latency(_feed(spark, tables_dir))
+
+
+def nrt_superseded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FD.superseded(_feed_rows(spark, tables_dir), _archive_valid(spark, tables_dir))
+
+
+def nrt_archive_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the clean feed into a stored clean archive table, twice (the second merge inserts nothing)."""
+    path = run_folder(spark, "merged-archive")
+    TB.write_merge_target(_archive_valid(spark, tables_dir), path)
+    feed_rows = _feed_rows(spark, tables_dir)
+    TB.merge_into(spark, path, feed_rows)
+    TB.merge_into(spark, path, feed_rows)
+    return spark.read.parquet(path)
+
+
+def merged_grid_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    merged = FD.merge_feed_into_archive(_archive_valid(spark, tables_dir), _feed_rows(spark, tables_dir))
+    return R.merged_grid_hotspots(merged)
+
+
+def score_new_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit on the archive, store the model, reload it and score the clean feed without refitting."""
+    inputs = _model_input(spark, tables_dir)
+    path = run_folder(spark, "risk-model")
+    RM.fit_risk_model(inputs).save(spark, path)
+    model = RM.RiskModel.load(spark, path)
+    return SC.score_feed(model, FD.clean_feed(_feed_rows(spark, tables_dir)))
+
+
+# Stored tables and landing files ---------------------------------------------------------------
+
+
+def partitioned_clean_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean archive by year and month, then replace the months the feed covers."""
+    path = run_folder(spark, "clean-by-month")
+    TB.write_partitioned(_clean(spark, tables_dir), path, FD.ARCHIVE)
+    feed_clean = C.clean_detections(_feed(spark, tables_dir).select(*S.RAW_COLUMNS))
+    TB.write_partitioned(feed_clean, path, FD.FEED)
+    return TB.partition_summary(spark, path)
+
+
+def csv_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.landing_rows(read_table(spark, tables_dir, "landing_lines"))
+
+
+def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.landing_quarantine(read_table(spark, tables_dir, "landing_lines"))
+
+
+def incremental_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest landing files in batches, stopping after one batch and then resuming to the end."""
+    lines = read_table(spark, tables_dir, "landing_lines")
+    target = run_folder(spark, "landing")
+    LI.ingest_landing(spark, lines, target, files_per_batch=25, max_batches=1)
+    return LI.ingest_landing(spark, lines, target, files_per_batch=25)

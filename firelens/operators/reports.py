@@ -216,3 +216,26 @@ def frp_histogram(clean: DataFrame) -> DataFrame:
             (F.col("day_rows") / F.col("detections")).alias("day_share"),
         )
     )
+
+
+def merged_grid_hotspots(merged: DataFrame, decimals: int = 1, n: int = 30) -> DataFrame:
+    """Grid hotspots over the archive merged with the feed, with each cell's feed rows.
+
+    ``merged`` holds raw columns plus ``origin``; dates are parsed as cleaning does.
+    """
+    from firelens.operators.clean import derive
+
+    clean = derive(merged)
+    cells = grid.with_cell(clean, decimals)
+    stats = (
+        cells.groupBy("cell_lat", "cell_lon")
+        .agg(
+            *_base_parts(),
+            F.max("frp").alias("max_frp"),
+            F.count_if(F.col("origin") == "feed").alias("feed_rows"),
+        )
+        .select(
+            "cell_lat", "cell_lon", *_base_values(), rounded("max_frp", 2).alias("max_frp"), "feed_rows"
+        )
+    )
+    return _top(stats, n, [F.col("cell_lat").asc(), F.col("cell_lon").asc()])
