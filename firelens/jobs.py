@@ -28,8 +28,11 @@ from firelens.plans import scoring as SC
 from firelens.plans import tables as TB
 from firelens.plans import stages as SG
 from firelens.plans import risk_model as RM
-from firelens.session import run_folder
+from firelens.session import join_path, path_exists, run_folder
 from firelens.sources.tables import read_detections, read_table
+from firelens.streaming import feed_ingest as FI
+from firelens.streaming import kmeans as SK
+from firelens.streaming import monitors as MO
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,3 +322,49 @@ def incremental_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFram
     target = run_folder(spark, "landing")
     LI.ingest_landing(spark, lines, target, files_per_batch=25, max_batches=1)
     return LI.ingest_landing(spark, lines, target, files_per_batch=25)
+
+
+# Streaming -------------------------------------------------------------------------------------
+
+
+def _ingest_feed_stream(spark: SparkSession, tables_dir: str, root: str) -> str:
+    """Drain the feed table of ``tables_dir`` through the streaming ingest; returns the feed table path."""
+    table = join_path(root, "feed_table")
+    source = FI.feed_stream(spark, tables_dir, file_pattern="nrt_detections.parquet")
+    FI.run_feed_ingest(spark, source, table, join_path(root, "checkpoints", "ingest"))
+    return table
+
+
+def nrt_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "feed-stream")
+    table = _ingest_feed_stream(spark, tables_dir, root)
+    return FI.read_feed_table(spark, table)
+
+
+def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "feed-daily")
+    table = _ingest_feed_stream(spark, tables_dir, root)
+    out = join_path(root, "daily_counts")
+    MO.start_daily_counts(FI.table_stream(spark, table), out, join_path(root, "checkpoints", "daily")).awaitTermination()
+    return MO.read_daily_counts(spark, out)
+
+
+def hotspot_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "feed-alerts")
+    table = _ingest_feed_stream(spark, tables_dir, root)
+    out = join_path(root, "alerts")
+    MO.start_alerts(FI.table_stream(spark, table), out, join_path(root, "checkpoints", "alerts")).awaitTermination()
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], MO.ALERT_SCHEMA + ", detections long")
+    return MO.read_alerts(spark, out, spark.read.schema(FI.FEED_TABLE).parquet(table))
+
+
+def streaming_kmeans_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label feed detections with tiers of clusters that keep learning from the feed."""
+    root = run_folder(spark, "feed-clusters")
+    model = RM.fit_risk_model(_model_input(spark, tables_dir))
+    table = _ingest_feed_stream(spark, tables_dir, root)
+    SK.start_streaming_clusters(
+        FI.table_stream(spark, table, files_per_trigger=1), model, root, join_path(root, "checkpoints", "clusters")
+    ).awaitTermination()
+    return SK.read_labels(spark, root)

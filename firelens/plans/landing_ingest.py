@@ -24,17 +24,13 @@ from pyspark.sql import types as T
 
 from firelens.operators import landing as L
 from firelens.session import join_path
+from firelens.session import path_exists as _exists
 
 RECORD_SCHEMA = T.StructType(
     [T.StructField("file_id", T.LongType()), T.StructField("attempt", T.StringType())]
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
 
 
 def loaded_record(spark: SparkSession, target: str) -> DataFrame:

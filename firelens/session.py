@@ -67,3 +67,52 @@ def join_path(root: str, *parts: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of the one-file Parquet table ``name`` inside ``folder``."""
     return os.path.join(folder, f"{name}.parquet") if "://" not in folder else join_path(folder, f"{name}.parquet")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the session's Hadoop settings reach."""
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
+    """Names of the files directly under ``folder`` ending in ``suffix``."""
+    hpath, fs = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(
+        st.getPath().getName()
+        for st in fs.listStatus(hpath)
+        if st.isFile() and st.getPath().getName().endswith(suffix)
+    )
+
+
+def publish_single_file(spark: SparkSession, folder: str, target: str, suffix: str = ".csv") -> None:
+    """Copy the one part file Spark wrote under ``folder`` to the file ``target``, replacing it.
+
+    Spark writes a folder of part files; a one-partition write has exactly one,
+    and this gives it a stable name. The copy goes through the Hadoop file
+    system API, so it works on any storage the cluster can reach.
+    """
+    parts = [n for n in list_files(spark, folder, suffix) if n.startswith("part-")]
+    if len(parts) != 1:
+        raise FileNotFoundError(f"expected one part file under {folder}, found {len(parts)}")
+    jvm = spark.sparkContext._jvm
+    src, fs = _fs(spark, join_path(folder, parts[0]))
+    dst = jvm.org.apache.hadoop.fs.Path(target)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, src, dst.getFileSystem(conf), dst, False, True, conf)
+
+
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly under ``folder`` (empty when it does not exist)."""
+    hpath, fs = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
