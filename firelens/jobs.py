@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firelens.operators import approx as AP
 from firelens.operators import clean as C
 from firelens import schema as S
 from firelens.operators import dashboard as DB
@@ -26,9 +27,11 @@ from firelens.plans import landing_ingest as LI
 from firelens.plans import model_selection as MS
 from firelens.plans import scoring as SC
 from firelens.plans import tables as TB
+from firelens.plans import workflow as WF
 from firelens.plans import stages as SG
 from firelens.plans import risk_model as RM
 from firelens.session import join_path, path_exists, run_folder
+from firelens.sources.reports import read_report, write_report
 from firelens.sources.tables import read_detections, read_table
 from firelens.streaming import feed_ingest as FI
 from firelens.streaming import kmeans as SK
@@ -217,7 +220,9 @@ def tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SA.sample_exact(_scored(spark, tables_dir), SAMPLE_SIZE, SAMPLE_SEED)
+    """Draw the map sample of the scored points and store it as one CSV file (and Parquet)."""
+    root = run_folder(spark, "map-sample")
+    return WF.write_sample(_scored(spark, tables_dir), root)
 
 
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,3 +373,76 @@ def streaming_kmeans_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
         FI.table_stream(spark, table, files_per_trigger=1), model, root, join_path(root, "checkpoints", "clusters")
     ).awaitTermination()
     return SK.read_labels(spark, root)
+
+
+# Approximate summaries -------------------------------------------------------------------------
+
+
+def approx_distinct_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AP.approx_distinct_cells(_clean(spark, tables_dir))
+
+
+def frp_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AP.frp_quantiles(_clean(spark, tables_dir))
+
+
+def approx_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AP.approx_hotspots(_clean(spark, tables_dir))
+
+
+# Written workflow steps ------------------------------------------------------------------------
+
+
+def _raw_and_palette(spark: SparkSession, tables_dir: str):
+    return read_detections(spark, tables_dir), read_table(spark, tables_dir, "tier_palette")
+
+
+def ingest_clean_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean table with its quarantine and audit; return the stored clean table."""
+    root = run_folder(spark, "ingest")
+    return WF.ingest_clean_detections(read_detections(spark, tables_dir), root)
+
+
+def exploratory_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "reports")
+    clean = WF.ingest_clean_detections(read_detections(spark, tables_dir), root)
+    return WF.export_exploratory_reports(clean, root)
+
+
+def risk_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "risk-model")
+    clean = WF.ingest_clean_detections(read_detections(spark, tables_dir), root)
+    return WF.train_and_export_model(clean, root)
+
+
+def final_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "final-export")
+    clean = WF.ingest_clean_detections(read_detections(spark, tables_dir), root)
+    WF.export_exploratory_reports(clean, root)
+    WF.train_and_export_model(clean, root)
+    return WF.publish_final(spark, root)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "dashboard")
+    raw, palette = _raw_and_palette(spark, tables_dir)
+    clean = WF.ingest_clean_detections(raw, root)
+    WF.export_exploratory_reports(clean, root)
+    points = WF.train_and_export_model(clean, root)
+    sample = WF.write_sample(points, root)
+    return WF.refresh_dashboard(clean, points, sample, palette, root, WF.stored_silhouette(spark, root))
+
+
+def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole workflow twice into the same folder (the rerun replaces every output)."""
+    root = run_folder(spark, "workflow")
+    raw, palette = _raw_and_palette(spark, tables_dir)
+    WF.run_all(raw, palette, root)
+    return WF.run_all(raw, palette, root)
+
+
+def report_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export grid hotspots as one CSV file and load it back by name with its declared schema."""
+    root = run_folder(spark, "roundtrip")
+    write_report(R.grid_hotspots(_clean(spark, tables_dir)), root, "grid_hotspots")
+    return read_report(spark, root, "grid_hotspots")

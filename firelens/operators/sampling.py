@@ -29,6 +29,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firelens.session import ship_package
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
 _M2 = np.uint64(0x94D049BB133111EB)
@@ -86,6 +88,7 @@ def _candidate_keys(threshold: float):
 
 def sample_exact(df: DataFrame, n: int = 50000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows of ``df``, uniform without replacement, repeatable for ``seed``."""
+    ship_package(df.sparkSession)
     cols = df.columns
     hashed = df.withColumns(
         {

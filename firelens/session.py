@@ -116,3 +116,32 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+_SHIPPED_KEY = "spark.firelens.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Operators that run Python on executors (pandas functions) refer to code in
+    this package. Where it is not installed on the executors, the package is
+    zipped once per application and added with ``addPyFile``, Spark's own way
+    of distributing Python code to every executor.
+    """
+    import importlib.util
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if sc.getConf().get(_SHIPPED_KEY, None) == "true" or spark.conf.get(_SHIPPED_KEY, None) == "true":
+        return
+    package = Path(importlib.util.find_spec("firelens").origin).parent
+    folder = tempfile.mkdtemp(prefix="firelens-code-")
+    archive = os.path.join(folder, "firelens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in package.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, path.relative_to(package.parent).as_posix())
+    sc.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")

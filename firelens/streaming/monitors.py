@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from firelens.functions import grid
 from firelens.functions.rounding import mean_parts, mean_value
 from firelens.operators import feed as FD
-from firelens.session import join_path, path_exists
+from firelens.session import join_path, path_exists, ship_package
 
 ALERT_THRESHOLD = 25
 
@@ -107,6 +107,7 @@ def _alert_function(threshold: int):
 
 def alert_stream(table_stream: DataFrame, threshold: int = ALERT_THRESHOLD, decimals: int = 1) -> DataFrame:
     """Alerts (date, cell, time) raised as feed rows arrive, each pair once."""
+    ship_package(table_stream.sparkSession)
     rows = FD.clean_feed(table_stream).filter(F.col("acq_date").isNotNull())
     keyed = grid.with_cell(rows, decimals).select("acq_date", "cell_lat", "cell_lon", "received_at", "batch_id")
     return keyed.groupBy("acq_date", "cell_lat", "cell_lon").applyInPandasWithState(
