@@ -6,7 +6,8 @@ the DataFrame code: the tests run them in DuckDB and compare rows.
 
 Two shorthands keep the files readable and are expanded on load:
 
-- ``{clean}`` is the cleaning rule (``clean_detections.sql``) as a subquery.
+- ``{clean}`` is the cleaning rule (``clean_detections.sql``) as a subquery,
+  and ``{clean_feed}`` the same rule over the feed table.
 - ``MEAN(col, places)`` is the mean of ``col`` rounded half away from zero,
   computed exactly from integer sums of 1e-8 units.
 """
@@ -40,4 +41,5 @@ def load(name: str) -> str:
     text = (HERE / f"{name}.sql").read_text()
     clean = (HERE / "clean_detections.sql").read_text().strip().rstrip(";")
     text = text.replace("{clean}", f"({clean})")
+    text = text.replace("{clean_feed}", f"({clean.replace('FROM detections', 'FROM nrt_detections')})")
     return _MEAN.sub(_mean_sql, text).strip().rstrip(";")
