@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,22 +29,29 @@ def _assemble(df: DataFrame, z_cols: list[str]) -> DataFrame:
 
 @dataclass
 class FittedKMeans:
-    model: KMeansModel
+    centers: list[list[float]]
+    cost: float
     z_columns: list[str]
 
-    @property
-    def centers(self) -> list[list[float]]:
-        return [list(map(float, c)) for c in self.model.clusterCenters()]
-
-    @property
-    def cost(self) -> float:
-        return float(self.model.summary.trainingCost)
-
     def assign(self, df: DataFrame, cluster_col: str = "cluster") -> DataFrame:
         """Add the 0-based index of each row's nearest centre (ties to the lower index)."""
         return nearest_center(df, self.centers, self.z_columns, cluster_col)
 
 
+def _kmeans(k: int, seed: int, max_iter: int, tol: float) -> KMeans:
+    return KMeans(
+        featuresCol=VECTOR,
+        predictionCol="cluster",
+        k=k,
+        seed=seed,
+        maxIter=max_iter,
+        tol=tol,
+        initMode="k-means||",
+        initSteps=2,
+        distanceMeasure="euclidean",
+    )
+
+
 def fit_kmeans(
     df: DataFrame,
     k: int = 3,
@@ -57,24 +64,26 @@ def fit_kmeans(
 
     The assembled vectors are persisted (memory, spilling to disk) for the
     iterations and released afterwards; a lost executor recomputes its blocks
-    from the scan.
+    from the scan. When the rows hold fewer than k distinct points, MLlib
+    cannot seed k centres; the fit then uses as many centres as there are
+    distinct points (found with a distinct capped at k rows).
     """
     vectors = _assemble(df.select(*z_cols), z_cols).select(VECTOR).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = KMeans(
-            featuresCol=VECTOR,
-            predictionCol="cluster",
-            k=k,
-            seed=seed,
-            maxIter=max_iter,
-            tol=tol,
-            initMode="k-means||",
-            initSteps=2,
-            distanceMeasure="euclidean",
-        ).fit(vectors)
+        try:
+            model = _kmeans(k, seed, max_iter, tol).fit(vectors)
+        except Exception:
+            distinct = vectors.distinct().limit(k).collect()
+            if len(distinct) >= k:
+                raise
+            if len(distinct) <= 1:
+                centers = [list(map(float, distinct[0][VECTOR]))] if distinct else []
+                return FittedKMeans(centers, 0.0, list(z_cols))
+            model = _kmeans(len(distinct), seed, max_iter, tol).fit(vectors)
+        centers = [list(map(float, c)) for c in model.clusterCenters()]
+        return FittedKMeans(centers, float(model.summary.trainingCost), list(z_cols))
     finally:
         vectors.unpersist()
-    return FittedKMeans(model, list(z_cols))
 
 
 def squared_distance(center: list[float], z_cols: list[str]) -> Column:
@@ -89,7 +98,10 @@ def nearest_center(df: DataFrame, centers: list[list[float]], z_cols: list[str],
     """Index of the nearest of the given centres, ties to the lower index.
 
     The k centres are inlined as literals, so assignment is a narrow projection.
+    With no centres (a fit on no rows) the cluster is NULL.
     """
+    if not centers:
+        return df.withColumn(cluster_col, F.lit(None).cast("int"))
     dists = [squared_distance(c, z_cols) for c in centers]
     best = F.least(*dists) if len(dists) > 1 else dists[0]
     idx = None
