@@ -29,7 +29,7 @@ def scaled_units(c: str | Column) -> Column:
     Exact for values of at most 8 decimals below 4.5e7 in magnitude, which
     covers coordinates, temperatures, radiative power and 0/1 flags.
     """
-    return F.round(_as_col(c).cast("double") * F.lit(10.0**SCALE_DIGITS)).cast("decimal(18,0)")
+    return F.rint(_as_col(c).cast("double") * F.lit(10.0**SCALE_DIGITS)).cast("long").cast("decimal(20,0)")
 
 
 def mean_parts(name: str, c: str | Column) -> list[Column]:

@@ -16,7 +16,8 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def parse_date(c: str | Column = "acq_date", strict: bool = False) -> Column:
     """``YYYY-MM-DD`` text to a date; other text is NULL, or an error when ``strict``."""
     text = F.col(c) if isinstance(c, str) else c
-    parsed = F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    # The pattern admits only the exact layout; the cast then rejects days that do not exist.
+    parsed = F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
     if not strict:
         return parsed
     return F.when(

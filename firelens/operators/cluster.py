@@ -38,6 +38,18 @@ class FittedKMeans:
         return nearest_center(df, self.centers, self.z_columns, cluster_col)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    Iterative fits reread their input many times; when it arrives in fewer
+    splits than there are cores (a small or unsplittable file), a one-time
+    round-robin shuffle lets every iteration use all cores. Inputs that are
+    already wide are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _kmeans(k: int, seed: int, max_iter: int, tol: float) -> KMeans:
     return KMeans(
         featuresCol=VECTOR,
@@ -68,7 +80,8 @@ def fit_kmeans(
     cannot seed k centres; the fit then uses as many centres as there are
     distinct points (found with a distinct capped at k rows).
     """
-    vectors = _assemble(df.select(*z_cols), z_cols).select(VECTOR).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = _assemble(df.select(*z_cols), z_cols).select(VECTOR)
+    vectors = spread(vectors).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         try:
             model = _kmeans(k, seed, max_iter, tol).fit(vectors)

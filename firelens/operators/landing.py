@@ -30,8 +30,8 @@ def _text() -> Column:
 
 
 def _field(name: str) -> Column:
-    pos = F.array_position(F.col("names"), name)
-    raw = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    pos = F.col(f"pos_{name}")
+    raw = F.when(pos > 0, F.element_at(F.col("fields"), pos))
     return F.when(raw != "", raw)
 
 
@@ -48,15 +48,24 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns ``(rows, quarantine)``: rows carry file_id, line_no and the 15 raw
     columns; quarantine carries file_id, line_no and the original line.
+
+    Each line is split once, before the join with its header, and each header
+    is reduced to the positions of the detection columns; the validity test
+    runs above the join, so the split is never re-evaluated per field.
     """
     prepared = lines.select("file_id", "line_no", "line", _text().alias("text"))
+    names = F.split(F.col("text"), ",", -1)
     headers = prepared.filter(F.col("line_no") == 1).select(
-        "file_id", F.split(F.col("text"), ",", -1).alias("names")
+        "file_id",
+        F.size(names).alias("width"),
+        *[F.array_position(names, c).cast("int").alias(f"pos_{c}") for c in S.RAW_COLUMNS],
+    )
+    data = prepared.filter((F.col("line_no") > 1) & (F.col("text") != "")).select(
+        "file_id", "line_no", "line", F.split(F.col("text"), ",", -1).alias("fields")
     )
-    data = prepared.filter((F.col("line_no") > 1) & (F.col("text") != ""))
-    joined = data.join(headers, "file_id", "left").withColumn("fields", F.split(F.col("text"), ",", -1))
+    joined = data.join(headers, "file_id", "left")
     values = {name: _field(name) for name in S.RAW_COLUMNS}
-    good = F.col("names").isNotNull() & (F.size("fields") == F.size("names"))
+    good = F.col("width").isNotNull() & (F.size("fields") == F.col("width"))
     for name in S.DOUBLE_COLUMNS:
         good = good & _numeric_ok(values[name], integer=False)
     for name in S.INT_COLUMNS:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +55,7 @@ class RiskModel:
     profile_rows: list[tuple]
     ranking_rows: list[tuple]
     cost: float | None = None
+    silhouette: float | None = None
 
     def profile(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.profile_rows, PROFILE_SCHEMA).orderBy(
@@ -111,23 +113,34 @@ def fit_risk_model(
     tiers: tuple[str, ...] = RK.TIERS,
     max_iter: int = 20,
     tol: float = 1e-4,
+    with_silhouette: bool = True,
 ) -> RiskModel:
-    """Fit the risk model on model-input rows (all rows, no hold-out)."""
+    """Fit the risk model on model-input rows (all rows, no hold-out).
+
+    The standardised rows are persisted for the fit, the profile and the
+    silhouette, so the input is scanned once for the scaler and once to
+    build them; they are released before returning.
+    """
     scaler = FE.fit_scaler(inputs)
-    z = scaler.transform(inputs)
-    fitted = K.fit_kmeans(z, k=k, seed=seed, max_iter=max_iter, tol=tol)
-    assigned = K.nearest_center(z, fitted.centers, K.Z_COLUMNS)
-    profile = RK.cluster_profile(assigned)
-    profile_rows = [tuple(r) for r in profile.collect()]
+    z = K.spread(scaler.transform(inputs)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = K.fit_kmeans(z, k=k, seed=seed, max_iter=max_iter, tol=tol)
+        assigned = K.nearest_center(z, fitted.centers, K.Z_COLUMNS)
+        profile_rows = [tuple(r) for r in RK.cluster_profile(assigned).collect()]
+        score = K.silhouette(assigned) if with_silhouette else None
+    finally:
+        z.unpersist()
     spark = inputs.sparkSession
     ranking_rows = [
         tuple(r) for r in RK.risk_ranking(spark.createDataFrame(profile_rows, PROFILE_SCHEMA), tiers).collect()
     ]
-    return RiskModel(k, scaler, fitted.centers, profile_rows, ranking_rows, fitted.cost)
+    return RiskModel(k, scaler, fitted.centers, profile_rows, ranking_rows, fitted.cost, score)
 
 
 def silhouette_score(model: RiskModel, inputs: DataFrame) -> float | None:
-    """Squared-Euclidean silhouette of the model's assignment of ``inputs``."""
+    """Squared-Euclidean silhouette of the model's assignment of ``inputs`` (kept from the fit when present)."""
+    if model.silhouette is not None:
+        return model.silhouette
     return K.silhouette(model.assign(model.standardize(inputs)))
 
 
