@@ -36,16 +36,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach, and the
     library keeps all of its intermediate tables there. When the session has no
-    such setting (a local run or a test), a private folder is created and set,
-    so later checkpoints of this session land in it too.
+    such setting (a local run), a private folder is created and registered as
+    the context's checkpoint folder, so later checkpoints land in it too.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="firelens-")
-        spark.conf.set(CHECKPOINT_KEY, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

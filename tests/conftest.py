@@ -26,9 +26,7 @@ def spark():
     session = build_session("local[4]", conf={"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="firelens-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="firelens-test-"))
     yield session
     session.stop()
 
