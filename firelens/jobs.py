@@ -326,7 +326,7 @@ def incremental_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFram
     lines = read_table(spark, tables_dir, "landing_lines")
     target = run_folder(spark, "landing")
     LI.ingest_landing(spark, lines, target, files_per_batch=25, max_batches=1)
-    return LI.ingest_landing(spark, lines, target, files_per_batch=25)
+    return LI.ingest_landing(spark, lines, target)
 
 
 # Streaming -------------------------------------------------------------------------------------
@@ -361,7 +361,7 @@ def hotspot_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     MO.start_alerts(FI.table_stream(spark, table), out, join_path(root, "checkpoints", "alerts")).awaitTermination()
     if not path_exists(spark, out):
         return spark.createDataFrame([], MO.ALERT_SCHEMA + ", detections long")
-    return MO.read_alerts(spark, out, spark.read.schema(FI.FEED_TABLE).parquet(table))
+    return MO.read_alerts(spark, out, FI.read_stored(spark, table))
 
 
 def streaming_kmeans_risk(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,30 +64,45 @@ def target_quarantine(spark: SparkSession, target: str) -> DataFrame:
     return bad
 
 
-def ingest_increment(spark: SparkSession, lines: DataFrame, target: str, files_per_batch: int = 50) -> int:
-    """Load one batch of not-yet-loaded files; returns how many files it loaded (0 when done)."""
+def ingest_increment(
+    spark: SparkSession, lines: DataFrame, target: str, files_per_batch: int | None = None
+) -> int:
+    """Load one batch of not-yet-loaded files; returns how many files it loaded (0 when done).
+
+    With ``files_per_batch`` unset the batch is every pending file: one scan of
+    the lines, one commit. A bounded batch size collects at most that many
+    file ids to the driver to fix the batch; otherwise the pending ids stay a
+    distributed DataFrame that is checkpointed, so the rows, the quarantine
+    and the record all see the same set.
+    """
     done = loaded_record(spark, target).select("file_id")
     pending = lines.select("file_id").distinct().join(done, "file_id", "left_anti")
-    batch_ids = [r["file_id"] for r in pending.orderBy("file_id").limit(files_per_batch).collect()]
-    if not batch_ids:
+    if files_per_batch:
+        ids = [r["file_id"] for r in pending.orderBy("file_id").limit(files_per_batch).collect()]
+        batch = spark.createDataFrame([(i,) for i in ids], "file_id long")
+        count = len(ids)
+        subset = lines.join(F.broadcast(batch), "file_id", "left_semi")
+    else:
+        batch = pending.checkpoint(eager=True)
+        count = batch.count()
+        subset = lines.join(batch, "file_id", "left_semi")
+    if count == 0:
         return 0
     token = uuid.uuid4().hex
-    batch = spark.createDataFrame([(i,) for i in batch_ids], "file_id long")
-    subset = lines.join(F.broadcast(batch), "file_id", "left_semi")
     rows, bad = L.parse_lines(subset)
     rows.write.mode("errorifexists").parquet(join_path(target, "rows", f"attempt={token}"))
     bad.write.mode("errorifexists").parquet(join_path(target, "quarantine", f"attempt={token}"))
-    spark.createDataFrame([(i, token) for i in batch_ids], RECORD_SCHEMA).write.mode("append").parquet(
+    batch.select("file_id", F.lit(token).alias("attempt")).write.mode("append").parquet(
         join_path(target, "_loaded_files")
     )
-    return len(batch_ids)
+    return count
 
 
 def ingest_landing(
     spark: SparkSession,
     lines: DataFrame,
     target: str,
-    files_per_batch: int = 50,
+    files_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Load pending files batch by batch until none is left (or ``max_batches`` ran).

@@ -15,6 +15,7 @@ first), so the first copy seen of a detection is also its earliest received.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firelens import schema as S
 from firelens.operators import clean as C
+from firelens.functions import timeparts
 from firelens.operators import feed as FD
 from firelens.session import path_exists as _exists
 
@@ -29,6 +31,12 @@ from firelens.session import path_exists as _exists
 FEED_TABLE = T.StructType(
     [S.FEED_DETECTION["batch_id"], S.FEED_DETECTION["received_at"], *S.RAW_DETECTION.fields]
 )
+# On disk each row also carries its parsed acquisition day (NULL when the text is not a date), and
+# every append is sorted by it, so a filter on days skips Parquet row groups by their statistics.
+PARTITION = "acq_day"
+STORED_TABLE = T.StructType([*FEED_TABLE.fields, T.StructField(PARTITION, T.DateType())])
+# Above this many distinct days in one micro-batch, the identity check reads the whole table.
+MAX_PRUNED_DAYS = 1000
 
 
 def feed_stream(
@@ -45,14 +53,22 @@ def feed_stream(
 
 def table_stream(spark: SparkSession, table: str, files_per_trigger: int | None = None) -> DataFrame:
     """The clean feed table read back as a stream of the rows appended to it."""
-    reader = spark.readStream.schema(FEED_TABLE)
+    reader = spark.readStream.schema(STORED_TABLE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(table)
 
 
 class AppendNewDetections:
-    """foreachBatch function: clean, keep the earliest copy per identity, append the new ones."""
+    """foreachBatch function: clean, keep the earliest copy per identity, append the new ones.
+
+    The identity check filters the table to the days present in the
+    micro-batch (and rows without a date). The filter is pushed into the
+    Parquet scan, and because every append is sorted by day, row groups of
+    other days are skipped by their statistics. Appends are not partitioned
+    into folders: late rows span many days, and a folder per day would turn
+    each micro-batch into many tiny files.
+    """
 
     def __init__(self, table: str):
         self.table = table
@@ -60,11 +76,29 @@ class AppendNewDetections:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         valid = C.valid_rows(batch).select("batch_id", "received_at", *S.RAW_COLUMNS)
-        earliest = FD.earliest_per_identity(valid)
+        earliest = (
+            FD.earliest_per_identity(valid)
+            .withColumn(PARTITION, timeparts.parse_date("acq_date"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         if _exists(spark, self.table):
-            known = FD.identity_keys(spark.read.schema(FEED_TABLE).parquet(self.table)).distinct()
+            table = spark.read.schema(STORED_TABLE).parquet(self.table)
+            days = [r[0] for r in earliest.select(PARTITION).distinct().limit(MAX_PRUNED_DAYS + 1).collect()]
+            if len(days) <= MAX_PRUNED_DAYS:
+                present = [d for d in days if d is not None]
+                table = table.filter(F.col(PARTITION).isin(present) | F.col(PARTITION).isNull())
+            known = FD.identity_keys(table).distinct()
             earliest = earliest.join(known, FD.identity_match(), "left_anti")
-        earliest.select(*FEED_TABLE.fieldNames()).write.mode("append").parquet(self.table)
+        # One file per micro-batch: a micro-batch is a few deliveries, and a single
+        # file keeps the table's files in arrival order for the streams that read it.
+        (
+            earliest.select(*STORED_TABLE.fieldNames())
+            .coalesce(1)
+            .sortWithinPartitions(PARTITION)
+            .write.mode("append")
+            .parquet(self.table)
+        )
+        earliest.unpersist()
 
 
 def start_feed_ingest(
@@ -81,9 +115,14 @@ def start_feed_ingest(
 
 def read_feed_table(spark: SparkSession, table: str) -> DataFrame:
     """The clean feed table with the derived clean-table columns."""
+    return FD.clean_feed(read_stored(spark, table))
+
+
+def read_stored(spark: SparkSession, table: str) -> DataFrame:
+    """The stored feed table in raw form (delivery columns and the 15 raw columns)."""
     if not _exists(spark, table):
-        return FD.clean_feed(spark.createDataFrame([], FEED_TABLE))
-    return FD.clean_feed(spark.read.schema(FEED_TABLE).parquet(table))
+        return spark.createDataFrame([], FEED_TABLE)
+    return spark.read.schema(STORED_TABLE).parquet(table).select(*FEED_TABLE.fieldNames())
 
 
 def run_feed_ingest(spark: SparkSession, source: DataFrame, table: str, checkpoint: str) -> DataFrame:
@@ -91,10 +130,3 @@ def run_feed_ingest(spark: SparkSession, source: DataFrame, table: str, checkpoi
     start_feed_ingest(source, table, checkpoint).awaitTermination()
     return read_feed_table(spark, table)
 
-
-def clean_feed_columns() -> list[str]:
-    return ["batch_id", "received_at", *[f.name for f in S.CLEAN_DETECTION.fields]]
-
-
-def select_clean_feed(df: DataFrame) -> DataFrame:
-    return df.select(*clean_feed_columns()).withColumn("batch_id", F.col("batch_id").cast("long"))

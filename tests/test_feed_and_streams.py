@@ -121,14 +121,14 @@ def test_stream_ingest_stop_and_restart(spark, sf01, delivered, tmp_path):
     daily_out = str(tmp_path / "daily")
     MO.start_daily_counts(FI.table_stream(spark, table, files_per_trigger=3), daily_out, str(tmp_path / "ck_daily")).awaitTermination()
     streamed = MO.read_daily_counts(spark, daily_out)
-    batch = MO.daily_result(MO.daily_state(spark.read.schema(FI.FEED_TABLE).parquet(table)))
+    batch = MO.daily_result(MO.daily_state(FI.read_stored(spark, table)))
     ok, why = same_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()])
     assert ok, why
 
     alerts_out = str(tmp_path / "alerts")
     MO.start_alerts(FI.table_stream(spark, table, files_per_trigger=2), alerts_out, str(tmp_path / "ck_alerts"), threshold=3).awaitTermination()
-    alerts = MO.read_alerts(spark, alerts_out, spark.read.schema(FI.FEED_TABLE).parquet(table)).collect()
-    rows = FD.clean_feed(spark.read.schema(FI.FEED_TABLE).parquet(table)).filter(F.col("acq_date").isNotNull())
+    alerts = MO.read_alerts(spark, alerts_out, FI.read_stored(spark, table)).collect()
+    rows = FD.clean_feed(FI.read_stored(spark, table)).filter(F.col("acq_date").isNotNull())
     pairs = defaultdict(list)
     for r in rows.select("acq_date", F.round("latitude", 1).alias("a"), F.round("longitude", 1).alias("b"), "received_at", "batch_id").collect():
         pairs[(r["acq_date"], r["a"], r["b"])].append((r["received_at"], r["batch_id"]))

@@ -100,7 +100,7 @@ def test_incremental_ingest_survives_a_stop(spark, odd, tmp_path):
     pending = lines.select("file_id").distinct().orderBy("file_id").collect()[3:6]
     subset = lines.join(spark.createDataFrame([(r[0],) for r in pending], "file_id long"), "file_id", "left_semi")
     L.parse_lines(subset)[0].write.parquet(str(tmp_path / "landing" / "rows" / "attempt=abandoned"))
-    final = LI.ingest_landing(spark, lines, target, files_per_batch=3)
+    final = LI.ingest_landing(spark, lines, target)
     expected, expected_bad = L.parse_lines(lines)
     ok, why = same_rows([tuple(r) for r in final.collect()], [tuple(r) for r in expected.collect()])
     assert ok, why
