@@ -239,3 +239,81 @@ def merged_grid_hotspots(merged: DataFrame, decimals: int = 1, n: int = 30) -> D
         )
     )
     return _top(stats, n, [F.col("cell_lat").asc(), F.col("cell_lon").asc()])
+
+
+REPORT_KEYS = ["year", "month", "daynight", "confidence", "acq_date", "cell_lat", "cell_lon"]
+REPORT_SETS = {
+    "overall_summary": [],
+    "yearly_report": ["year"],
+    "monthly_report": ["year", "month"],
+    "daynight_report": ["daynight"],
+    "confidence_report": ["confidence"],
+    "top_days": ["acq_date"],
+    "grid_hotspots": ["cell_lat", "cell_lon"],
+}
+
+
+def _grouping_id(keys: list[str]) -> int:
+    """The value of ``grouping_id()`` for a grouping set over ``REPORT_KEYS``."""
+    n = len(REPORT_KEYS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(REPORT_KEYS) if c not in keys)
+
+
+def report_groups(clean: DataFrame, decimals: int = 1) -> DataFrame:
+    """Every grouping the seven exploratory reports need, from one scan and one shuffle.
+
+    A grouping-sets aggregate expands each row once per grouping set and
+    aggregates partially before the shuffle; ``gid`` tells the sets apart
+    (NULL keys inside a set stay distinguishable from rolled-up keys). The
+    result holds one row per year, month, code, date and cell, so it is small.
+    """
+    cells = grid.with_cell(clean, decimals)
+    return cells.groupingSets(list(REPORT_SETS.values()), *REPORT_KEYS).agg(
+        F.grouping_id().alias("gid"),
+        _count(),
+        F.min("acq_date").alias("first_date"),
+        F.max("acq_date").alias("last_date"),
+        *mean_parts("avg_brightness", "brightness"),
+        *mean_parts("avg_frp", "frp"),
+        F.max("frp").alias("max_frp"),
+    )
+
+
+def exploratory_from_groups(groups: DataFrame, n_days: int = 10, n_cells: int = 30) -> dict[str, DataFrame]:
+    """The seven exploratory reports, each read off its grouping set."""
+
+    def part(name: str) -> DataFrame:
+        return groups.filter(F.col("gid") == _grouping_id(REPORT_SETS[name]))
+
+    # A grouping set yields no row for empty input; a global aggregate over it always yields one.
+    overall = part("overall_summary").agg(
+        F.coalesce(F.sum("detections"), F.lit(0)).cast("long").alias("detections"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        *[F.sum(c).alias(c) for c in ("avg_brightness__sum", "avg_brightness__n", "avg_frp__sum", "avg_frp__n")],
+        F.max("max_frp").alias("max_frp"),
+    ).select(
+        "detections", "first_date", "last_date",
+        mean_value("avg_brightness", 2), mean_value("avg_frp", 2), rounded("max_frp", 2).alias("max_frp"),
+    )
+    return {
+        "overall_summary": overall,
+        "yearly_report": part("yearly_report").select("year", *_base_values()).orderBy(F.col("year").asc_nulls_first()),
+        "monthly_report": part("monthly_report")
+        .select("year", "month", *_base_values())
+        .orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()),
+        "daynight_report": part("daynight_report")
+        .select("daynight", codes.period("daynight").alias("period"), *_base_values())
+        .orderBy(F.col("detections").desc(), F.col("daynight").asc_nulls_first()),
+        "confidence_report": part("confidence_report")
+        .select("confidence", codes.confidence_label("confidence").alias("confidence_label"), *_base_values())
+        .orderBy(F.col("detections").desc(), F.col("confidence").asc_nulls_first()),
+        "top_days": _top(part("top_days").select("acq_date", *_base_values()), n_days, [F.col("acq_date").asc_nulls_first()]),
+        "grid_hotspots": _top(
+            part("grid_hotspots").select(
+                "cell_lat", "cell_lon", *_base_values(), rounded("max_frp", 2).alias("max_frp")
+            ),
+            n_cells,
+            [F.col("cell_lat").asc(), F.col("cell_lon").asc()],
+        ),
+    }

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -100,26 +101,26 @@ def stored_clean(spark: SparkSession, root: str) -> DataFrame:
 # Exploratory reports ---------------------------------------------------------------------------
 
 
-def exploratory_frames(clean: DataFrame, params: Parameters = Parameters()) -> dict[str, DataFrame]:
-    return {
-        "overall_summary": R.overall_summary(clean),
-        "yearly_report": R.yearly_report(clean),
-        "monthly_report": R.monthly_report(clean),
-        "daynight_report": R.daynight_report(clean),
-        "confidence_report": R.confidence_report(clean),
-        "top_days": R.top_days(clean, params.top_days),
-        "grid_hotspots": R.grid_hotspots(clean, params.grid_decimals, params.top_cells),
-    }
+def exploratory_frames(groups: DataFrame, params: Parameters = Parameters()) -> dict[str, DataFrame]:
+    return R.exploratory_from_groups(groups, params.top_days, params.top_cells)
 
 
 def export_exploratory_reports(clean: DataFrame, root: str, params: Parameters = Parameters()) -> DataFrame:
-    """Write the seven reports as single CSV files; return (report, rows written)."""
+    """Write the seven reports as single CSV files; return (report, rows written).
+
+    All seven come from one grouping-sets aggregation of the clean table
+    (one scan), kept in memory while the small reports are written.
+    """
     spark = clean.sparkSession
     folder = join_path(root, "reports")
+    groups = R.report_groups(clean, params.grid_decimals).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
-    for name, frame in exploratory_frames(clean, params).items():
-        write_report(frame, folder, name)
-        rows.append((name, read_report(spark, folder, name).count()))
+    try:
+        for name, frame in exploratory_frames(groups, params).items():
+            write_report(frame, folder, name)
+            rows.append((name, read_report(spark, folder, name).count()))
+    finally:
+        groups.unpersist()
     return _counts(spark, rows, "report")
 
 

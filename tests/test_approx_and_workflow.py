@@ -124,3 +124,24 @@ def test_end_to_end_rerun_gives_same_counts(spark, sf001, tmp_path):
     assert counts["raw"] >= counts["clean"] >= counts["model_input"] >= counts["sample"]
     assert WF.dashboard_dataset(spark, root, "headline").count() == 1
     assert WF.dashboard_dataset(spark, root, "map_points").count() == counts["sample"]
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_grouping_sets_reports_equal_single_reports(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    clean = jobs.clean_rows(spark, tables_dir)
+    frames = R.exploratory_from_groups(R.report_groups(clean))
+    for name, frame in frames.items():
+        single = getattr(jobs, name)(spark, tables_dir)
+        ordered = name not in ("top_days", "grid_hotspots")
+        ok, why = same_rows([tuple(r) for r in frame.collect()], [tuple(r) for r in single.collect()], ordered=ordered)
+        assert ok, f"{name}: {why}"
+
+
+def test_grouping_sets_overall_on_empty_input(spark):
+    from firelens import schema as S
+    from firelens.operators.clean import clean_detections
+
+    empty = clean_detections(spark.createDataFrame([], S.RAW_DETECTION))
+    row = R.exploratory_from_groups(R.report_groups(empty))["overall_summary"].collect()
+    assert len(row) == 1 and row[0]["detections"] == 0
