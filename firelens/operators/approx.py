@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,16 +75,32 @@ def _summarise(counters: int):
 
 
 def approx_hotspots(clean: DataFrame, decimals: int = 1, n: int = 30, counters: int = 2000) -> DataFrame:
-    """The busiest cells by Misra-Gries counts, at most ``n``, with estimated detections."""
-    ship_package(clean.sparkSession)
-    cells = grid.with_cell(clean, decimals).select("cell_lat", "cell_lon")
+    """The busiest cells by Misra-Gries counts, at most ``n``, with estimated detections.
+
+    Each task summarises its rows in at most ``counters`` cells; the summaries
+    (at most ``counters`` rows per task) are merged with a keyed sum, reduced
+    once more by the (counters+1)-th largest merged count, and the top ``n``
+    estimates are returned.
+    """
+    from firelens.operators.cluster import spread
+
+    spark = clean.sparkSession
+    ship_package(spark)
+    cells = spread(grid.with_cell(clean, decimals).select("cell_lat", "cell_lon"))
     partial = cells.mapInPandas(_summarise(counters), "cell_lat double, cell_lon double, n long")
-    merged = partial.groupBy("cell_lat", "cell_lon").agg(F.sum("n").alias("n"))
-    cut_row = merged.orderBy(F.col("n").desc()).limit(counters + 1).agg(
-        F.count(F.lit(1)).alias("kept"), F.min("n").alias("cut")
-    ).first()
-    cut = cut_row["cut"] if cut_row["kept"] > counters else 0
-    estimates = merged.select("cell_lat", "cell_lon", (F.col("n") - F.lit(cut)).alias("detections")).filter(
-        F.col("detections") > 0
-    )
-    return estimates.orderBy(F.col("detections").desc(), "cell_lat", "cell_lon").limit(n)
+    merged = partial.groupBy("cell_lat", "cell_lon").agg(F.sum("n").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cut_row = merged.orderBy(F.col("n").desc()).limit(counters + 1).agg(
+            F.count(F.lit(1)).alias("kept"), F.min("n").alias("cut")
+        ).first()
+        cut = cut_row["cut"] if cut_row["kept"] > counters else 0
+        top = (
+            merged.select("cell_lat", "cell_lon", (F.col("n") - F.lit(cut)).alias("detections"))
+            .filter(F.col("detections") > 0)
+            .orderBy(F.col("detections").desc(), "cell_lat", "cell_lon")
+            .limit(n)
+            .collect()
+        )
+    finally:
+        merged.unpersist()
+    return spark.createDataFrame([tuple(r) for r in top], "cell_lat double, cell_lon double, detections bigint")

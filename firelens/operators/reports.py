@@ -102,13 +102,16 @@ def top_days(clean: DataFrame, n: int = 10) -> DataFrame:
     return _top(per_day, n, [F.col("acq_date").asc_nulls_first()])
 
 
-def cell_stats(clean: DataFrame, keys: list[str], decimals: int = 1, brightness: bool = True) -> DataFrame:
-    """Detections, means and max FRP per grid cell and any further keys."""
+def cell_stats(
+    clean: DataFrame, keys: list[str], decimals: int = 1, brightness: bool = True, round_max: bool = True
+) -> DataFrame:
+    """Detections, means and max FRP per grid cell and any further keys (max rounded to 2 places or not)."""
     cells = grid.with_cell(clean, decimals)
+    top = rounded("max_frp", 2) if round_max else F.col("max_frp")
     return (
         cells.groupBy("cell_lat", "cell_lon", *keys)
         .agg(*_base_parts(brightness), F.max("frp").alias("max_frp"))
-        .select("cell_lat", "cell_lon", *keys, *_base_values(brightness), rounded("max_frp", 2).alias("max_frp"))
+        .select("cell_lat", "cell_lon", *keys, *_base_values(brightness), top.alias("max_frp"))
     )
 
 
@@ -130,7 +133,7 @@ def _ranked_within(df: DataFrame, part: str, n: int, ties: list[Column]) -> Data
 def hotspots_by_year(clean: DataFrame, decimals: int = 1, n: int = 10) -> DataFrame:
     """The ``n`` busiest grid cells of each year."""
     dated = clean.filter(F.col("acq_date").isNotNull())
-    stats = cell_stats(dated, ["year"], decimals, brightness=False)
+    stats = cell_stats(dated, ["year"], decimals, brightness=False, round_max=False)
     ranked = _ranked_within(stats, "year", n, [F.col("cell_lat").asc(), F.col("cell_lon").asc()])
     return ranked.select(
         "year", F.col("rank").cast("int").alias("rank"), "cell_lat", "cell_lon", "detections", "avg_frp", "max_frp"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firelens.functions import grid
-from firelens.functions.rounding import mean_parts, mean_value, rounded
+from firelens.functions.rounding import mean_parts, mean_value
 
 def _count():
     return F.count(F.lit(1)).alias("detections")
@@ -30,7 +30,7 @@ def cell_month_cube(clean: DataFrame, decimals: int = 1) -> DataFrame:
         .agg(_count(), *mean_parts("avg_frp", "frp"), F.max("frp").alias("max_frp"))
         .select(
             "cell_lat", "cell_lon", "year", "month", "detections",
-            mean_value("avg_frp", 2), rounded("max_frp", 2).alias("max_frp"),
+            mean_value("avg_frp", 2), "max_frp",
         )
     )
 

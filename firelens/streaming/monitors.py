@@ -48,7 +48,7 @@ def daily_state(table_rows: DataFrame) -> DataFrame:
 
 def daily_result(state: DataFrame) -> DataFrame:
     return state.select(
-        "acq_date", "detections", mean_value("avg_frp", 2), F.round("max_frp", 2).alias("max_frp"), "last_received_at"
+        "acq_date", "detections", mean_value("avg_frp", 2), "max_frp", "last_received_at"
     )
 
 
