@@ -115,7 +115,7 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-_SHIPPED_KEY = "spark.firelens.shipped"
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -131,7 +131,7 @@ def ship_package(spark: SparkSession) -> None:
     from pathlib import Path
 
     sc = spark.sparkContext
-    if sc.getConf().get(_SHIPPED_KEY, None) == "true" or spark.conf.get(_SHIPPED_KEY, None) == "true":
+    if sc.applicationId in _SHIPPED:
         return
     package = Path(importlib.util.find_spec("firelens").origin).parent
     folder = tempfile.mkdtemp(prefix="firelens-code-")
@@ -141,4 +141,4 @@ def ship_package(spark: SparkSession) -> None:
             if path.is_file() and "__pycache__" not in path.parts:
                 zf.write(path, path.relative_to(package.parent).as_posix())
     sc.addPyFile(archive)
-    spark.conf.set(_SHIPPED_KEY, "true")
+    _SHIPPED.add(sc.applicationId)
