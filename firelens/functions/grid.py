@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reference bounding box of the study area, edges inclusive.
+# Default bounding box of the study area (latitude, longitude), edges inclusive.
 LAT_RANGE = (14.0, 33.0)
 LON_RANGE = (-119.0, -86.0)
 

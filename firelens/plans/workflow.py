@@ -4,8 +4,8 @@ final exports, map sample and dashboard datasets.
 Every step writes its outputs under one output root and later steps read
 those written tables back rather than recomputing their inputs, which both
 cuts lineage (a lost executor recomputes from the last written table) and
-keeps each raw scan to one pass. All parameters default to the reference
-workflow's values and can be overridden.
+keeps each raw scan to one pass. All parameters default to the standard
+study settings and can be overridden.
 
 Output layout under ``root``:
 
@@ -57,7 +57,7 @@ DASHBOARD = ["headline", "seasonal_series", "daynight_share", "tier_counts", "ma
 
 @dataclass(frozen=True)
 class Parameters:
-    """Workflow parameters; defaults are the reference workflow's values."""
+    """Workflow parameters; defaults are the standard study settings."""
 
     lat_range: tuple[float, float] = grid.LAT_RANGE
     lon_range: tuple[float, float] = grid.LON_RANGE
