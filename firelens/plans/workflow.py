@@ -25,7 +25,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firelens import schema as S
@@ -117,8 +118,7 @@ def export_exploratory_reports(clean: DataFrame, root: str, params: Parameters =
     rows = []
     try:
         for name, frame in exploratory_frames(groups, params).items():
-            write_report(frame, folder, name)
-            rows.append((name, read_report(spark, folder, name).count()))
+            rows.append((name, write_report(frame, folder, name)))
     finally:
         groups.unpersist()
     return _counts(spark, rows, "report")
@@ -163,20 +163,30 @@ def _source_of(root: str, name: str) -> str:
 def publish_final(spark: SparkSession, root: str, names: list[str] = FINAL) -> DataFrame:
     """Copy each exported result to ``final/<name>.csv``; a missing one is reported, not fatal."""
     final = join_path(root, "final")
-    out = []
+    published = []
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for name in names:
         source = _source_of(root, name)
         if not path_exists(spark, source):
-            out.append((name, "missing", None))
             continue
-        target = report_path(final, name)
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
         src = jvm.org.apache.hadoop.fs.Path(source)
-        dst = jvm.org.apache.hadoop.fs.Path(target)
+        dst = jvm.org.apache.hadoop.fs.Path(report_path(final, name))
         jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, dst.getFileSystem(conf), dst, False, True, conf)
-        rows = read_report(spark, final, name).count()
-        out.append((name, "published", rows))
+        published.append(name)
+    # Data rows of every published file, counted in one job.
+    counts = {}
+    if published:
+        files = [report_path(final, n) for n in published]
+        per_file = (
+            spark.read.option("header", True).csv(files)
+            .groupBy(F.input_file_name().alias("file"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .collect()
+        )
+        by_file = {r["file"].rstrip("/").rsplit("/", 1)[-1]: r["rows"] for r in per_file}
+        counts = {n: int(by_file.get(f"{n}.csv", 0)) for n in published}
+    out = [(n, "published", counts[n]) if n in counts else (n, "missing", None) for n in names]
     schema = T.StructType(
         [
             T.StructField("name", T.StringType()),
@@ -226,8 +236,9 @@ def refresh_dashboard(
     out = []
     for name, frame in dashboard_frames(clean, points, sample, palette, silhouette, params).items():
         path = join_path(root, "dashboard", name)
-        frame.coalesce(1).write.mode("overwrite").parquet(path)
-        out.append((name, spark.read.parquet(path).count()))
+        seen = Observation(f"rows_{name}")
+        frame.coalesce(1).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        out.append((name, int(seen.get["rows"])))
     return _counts(spark, out, "dataset")
 
 

@@ -10,7 +10,8 @@ the write, so the work that produces them stays parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firelens.schema import REPORT_SCHEMAS
@@ -21,15 +22,18 @@ def report_path(root: str, name: str) -> str:
     return join_path(root, f"{name}.csv")
 
 
-def write_report(df: DataFrame, root: str, name: str, large: bool = False) -> str:
-    """Write ``df`` as ``<root>/<name>.csv`` with a header line, replacing an earlier file."""
+def write_report(df: DataFrame, root: str, name: str, large: bool = False) -> int:
+    """Write ``df`` as ``<root>/<name>.csv`` with a header line, replacing an earlier file.
+
+    Returns the number of data rows written, observed during the write itself.
+    """
     spark = df.sparkSession
     staging = join_path(root, "_staging", name)
     one = df.repartition(1) if large else df.coalesce(1)
-    one.write.mode("overwrite").option("header", True).csv(staging)
-    target = report_path(root, name)
-    publish_single_file(spark, staging, target)
-    return target
+    seen = Observation(f"rows_{name}")
+    one.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", True).csv(staging)
+    publish_single_file(spark, staging, report_path(root, name))
+    return int(seen.get["rows"])
 
 
 def read_report(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
