@@ -434,10 +434,12 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the whole workflow twice into the same folder (the rerun replaces every output)."""
+    """Run the whole workflow into a fresh folder and return its stage counts.
+
+    Running it again into the same folder replaces every output and returns the same counts.
+    """
     root = run_folder(spark, "workflow")
     raw, palette = _raw_and_palette(spark, tables_dir)
-    WF.run_all(raw, palette, root)
     return WF.run_all(raw, palette, root)
 
 
