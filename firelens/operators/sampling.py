@@ -87,38 +87,39 @@ def _candidate_keys(threshold: float):
 
 
 def sample_exact(df: DataFrame, n: int = 50000, seed: int = 42) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows of ``df``, uniform without replacement, repeatable for ``seed``."""
+    """Exactly ``min(n, rows)`` rows of ``df``, uniform without replacement, repeatable for ``seed``.
+
+    Passes over the input: a row count (answered from file metadata when
+    ``df`` is a stored table), one aggregation of copies per content hash that
+    feeds the candidate keys, and one scan to fetch the picked rows. Only the
+    at most ``n`` chosen keys are kept in memory.
+    """
     ship_package(df.sparkSession)
     cols = df.columns
+    total = df.count()
+    if total <= n:
+        return df
     hashed = df.withColumns(
         {
             "h1": F.xxhash64(F.lit(seed), F.lit("a"), *cols),
             "h2": F.xxhash64(F.lit(seed), F.lit("b"), *cols),
         }
     )
-    copies = hashed.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("copies")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        total = copies.agg(F.sum("copies")).first()[0] or 0
-        if total <= n:
-            return df
-        slack = n + 10.0 * math.sqrt(n) + 100.0
-        threshold = min(1.0, slack / total)
-        while True:
-            keys = copies.mapInPandas(_candidate_keys(threshold), "h1 long, h2 long, key double")
-            chosen = keys.orderBy("key", "h1", "h2").limit(n).persist(StorageLevel.MEMORY_AND_DISK)
-            if chosen.count() >= n or threshold >= 1.0:
-                break
-            chosen.unpersist()
-            threshold = min(1.0, threshold * 2.0)
-        picks = chosen.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("picks"))
-        # At most n picked hashes: a bounded broadcast.
-        reps = (
-            hashed.join(F.broadcast(picks), ["h1", "h2"], "inner")
-            .groupBy("h1", "h2")
-            .agg(F.any_value(F.struct(*cols)).alias("row"), F.first("picks").alias("picks"))
-        )
-        out = reps.select(F.explode(F.array_repeat(F.col("row"), F.col("picks").cast("int"))).alias("row"))
-        result = out.select("row.*")
-        return result
-    finally:
-        copies.unpersist()
+    copies = hashed.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("copies"))
+    slack = n + 10.0 * math.sqrt(n) + 100.0
+    threshold = min(1.0, slack / total)
+    while True:
+        keys = copies.mapInPandas(_candidate_keys(threshold), "h1 long, h2 long, key double")
+        chosen = keys.orderBy("key", "h1", "h2").limit(n).persist(StorageLevel.MEMORY_AND_DISK)
+        if chosen.count() >= n or threshold >= 1.0:
+            break
+        chosen.unpersist()
+        threshold = min(1.0, threshold * 2.0)
+    picks = chosen.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("picks"))
+    # At most n picked hashes: a bounded broadcast.
+    reps = (
+        hashed.join(F.broadcast(picks), ["h1", "h2"], "inner")
+        .groupBy("h1", "h2")
+        .agg(F.any_value(F.struct(*cols)).alias("row"), F.first("picks").alias("picks"))
+    )
+    return reps.select(F.explode(F.array_repeat(F.col("row"), F.col("picks").cast("int"))).alias("row")).select("row.*")
