@@ -117,19 +117,20 @@ def fit_risk_model(
 ) -> RiskModel:
     """Fit the risk model on model-input rows (all rows, no hold-out).
 
-    The standardised rows are persisted for the fit, the profile and the
-    silhouette, so the input is scanned once for the scaler and once to
-    build them; they are released before returning.
+    The model-input rows are persisted once and serve the scaler statistics,
+    the fit, the profile and the silhouette (standardising them is a narrow
+    projection); they are released before returning.
     """
-    scaler = FE.fit_scaler(inputs)
-    z = K.spread(scaler.transform(inputs)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = K.spread(inputs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        scaler = FE.fit_scaler(rows)
+        z = scaler.transform(rows)
         fitted = K.fit_kmeans(z, k=k, seed=seed, max_iter=max_iter, tol=tol)
         assigned = K.nearest_center(z, fitted.centers, K.Z_COLUMNS)
         profile_rows = [tuple(r) for r in RK.cluster_profile(assigned).collect()]
         score = K.silhouette(assigned) if with_silhouette else None
     finally:
-        z.unpersist()
+        rows.unpersist()
     spark = inputs.sparkSession
     ranking_rows = [
         tuple(r) for r in RK.risk_ranking(spark.createDataFrame(profile_rows, PROFILE_SCHEMA), tiers).collect()

@@ -89,9 +89,24 @@ def ingest_clean_detections(raw: DataFrame, root: str, params: Parameters = Para
     """Write the clean table, the quarantine and the audit; return the stored clean table."""
     spark = raw.sparkSession
     box = dict(lat_range=params.lat_range, lon_range=params.lon_range, min_frp=params.min_frp)
-    C.clean_detections(raw, strict=params.strict, **box).write.mode("overwrite").parquet(join_path(root, "clean"))
-    C.rejected_rows(raw, **box).write.mode("overwrite").parquet(join_path(root, "rejected"))
-    C.cleaning_audit(raw, **box).coalesce(1).write.mode("overwrite").parquet(join_path(root, "audit"))
+    # The audit is observed while the clean table and the quarantine are written: no extra scan.
+    kept, removed = Observation("rows_kept"), Observation("rows_removed")
+    (
+        C.clean_detections(raw, strict=params.strict, **box)
+        .observe(kept, F.count(F.lit(1)).alias("n"))
+        .write.mode("overwrite")
+        .parquet(join_path(root, "clean"))
+    )
+    (
+        C.rejected_rows(raw, **box)
+        .observe(removed, F.count(F.lit(1)).alias("n"))
+        .write.mode("overwrite")
+        .parquet(join_path(root, "rejected"))
+    )
+    n_kept, n_removed = int(kept.get["n"]), int(removed.get["n"])
+    spark.createDataFrame(
+        [(n_kept + n_removed, n_kept, n_removed)], "rows_in bigint, rows_kept bigint, rows_removed bigint"
+    ).coalesce(1).write.mode("overwrite").parquet(join_path(root, "audit"))
     return read_clean(spark, join_path(root, "clean"))
 
 
