@@ -23,13 +23,22 @@ def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Below this magnitude a value's 1e-8 units fit a long; larger values take the decimal path.
+LONG_SAFE = 9.0e10
+
+
 def scaled_units(c: str | Column) -> Column:
-    """The value as an exact count of 1e-8 units (decimal(18,0)); NULL stays NULL.
+    """The value as an integer count of 1e-8 units (decimal(38,0)); NULL stays NULL.
 
     Exact for values of at most 8 decimals below 4.5e7 in magnitude, which
-    covers coordinates, temperatures, radiative power and 0/1 flags.
+    covers coordinates, temperatures, radiative power and 0/1 flags. Ordinary
+    magnitudes go through a long (cheap); larger finite values are converted
+    to decimal directly, so a stray huge reading cannot overflow the sum.
     """
-    return F.rint(_as_col(c).cast("double") * F.lit(10.0**SCALE_DIGITS)).cast("long").cast("decimal(20,0)")
+    x = _as_col(c).cast("double") * F.lit(10.0**SCALE_DIGITS)
+    fast = F.rint(x).cast("long").cast("decimal(38,0)")
+    wide = F.round(x).cast("decimal(38,0)")
+    return F.when(F.abs(x) < F.lit(LONG_SAFE * 10.0**SCALE_DIGITS), fast).otherwise(wide)
 
 
 def mean_parts(name: str, c: str | Column) -> list[Column]:

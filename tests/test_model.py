@@ -180,3 +180,9 @@ def test_score_round_trip_of_stored_model(spark, tmp_path, sf001):
     b = again.score(inputs).select("cluster", "risk").collect()
     assert a == b
     assert F is not None
+
+
+def test_rounded_mean_of_huge_values(spark):
+    df = spark.createDataFrame([(1e12,), (3.0,), (-2.5e13,)], "x double")
+    got = df.agg(*mean_parts("m", "x")).select(mean_value("m", 2)).first()["m"]
+    assert got == _exact_mean([1e12, 3.0, -2.5e13], 2)
