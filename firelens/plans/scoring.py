@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from firelens import schema as S
 from firelens.plans.risk_model import RiskModel

@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from firelens.functions import grid
 from firelens.functions.rounding import mean_parts, mean_value
 from firelens.operators import feed as FD
-from firelens.session import join_path, path_exists, ship_package
+from firelens.session import path_exists, ship_package
 
 ALERT_THRESHOLD = 25
 
@@ -153,6 +153,3 @@ def read_alerts(spark: SparkSession, out: str, feed_table: DataFrame, decimals:
         "acq_date", "cell_lat", "cell_lon", "alert_at", "detections"
     )
 
-
-def state_folder(root: str, name: str) -> str:
-    return join_path(root, name)

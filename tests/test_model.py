@@ -7,7 +7,6 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from firelens.functions.rounding import mean_parts, mean_value
 from firelens.operators import cluster as K
@@ -179,7 +178,6 @@ def test_score_round_trip_of_stored_model(spark, tmp_path, sf001):
     a = model.score(inputs).select("cluster", "risk").collect()
     b = again.score(inputs).select("cluster", "risk").collect()
     assert a == b
-    assert F is not None
 
 
 def test_rounded_mean_of_huge_values(spark):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import same_rows
 from firelens import jobs
@@ -91,4 +90,3 @@ def test_cleaning_filters_reach_the_scan(spark, sf01):
 def test_top_k_plans_as_bounded_sort(spark, sf01):
     plan = _plan(jobs.grid_hotspots(spark, sf01))
     assert "TakeOrderedAndProject" in plan
-    assert F is not None
