@@ -135,3 +135,25 @@ def test_stream_ingest_stop_and_restart(spark, sf01, delivered, tmp_path):
     expected_alerts = {k: (sorted(v)[2][0], len(v)) for k, v in pairs.items() if len(v) >= 3}
     got_alerts = {(r["acq_date"], r["cell_lat"], r["cell_lon"]): (r["alert_at"], r["detections"]) for r in alerts}
     assert got_alerts == expected_alerts
+
+
+def test_streaming_clusters_label_every_complete_row_repeatably(spark, sf001, tmp_path):
+    from firelens import jobs
+    from firelens.plans.risk_model import fit_risk_model
+    from firelens.streaming import kmeans as SK
+
+    model = fit_risk_model(jobs.model_input(spark, sf001))
+    table = str(tmp_path / "feed_table")
+    FI.run_feed_ingest(spark, FI.feed_stream(spark, sf001, file_pattern="nrt_detections.parquet"), table, str(tmp_path / "ck"))
+    complete = FI.read_feed_table(spark, table).dropna(how="any", subset=S.MODEL_INPUT_COLUMNS).count()
+    runs = []
+    for i in range(2):
+        root = str(tmp_path / f"clusters{i}")
+        SK.start_streaming_clusters(FI.table_stream(spark, table), model, root, str(tmp_path / f"ck{i}")).awaitTermination()
+        runs.append(SK.read_labels(spark, root))
+    labels = runs[0].collect()
+    assert len(labels) == complete
+    assert {r["risk"] for r in labels} <= {"High", "Medium", "Low"}
+    assert {r["cluster"] for r in labels} <= set(range(len(model.centers)))
+    ok, why = same_rows([tuple(r) for r in labels], [tuple(r) for r in runs[1].collect()])
+    assert ok, why
