@@ -51,18 +51,22 @@ def clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows that cleaning removes, unchanged, with the first rule each fails."""
     return C.rejected_rows(read_detections(spark, tables_dir))
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows read, kept and removed by cleaning, in one pass."""
     return C.cleaning_audit(read_detections(spark, tables_dir))
 
 
 def dedupe_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw rows with the number of copies of each."""
     return C.dedupe_detections(read_detections(spark, tables_dir))
 
 
 def hour_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct acquisition time: its HHMM padding, derived hour, validity and row count."""
     return C.hour_check(_clean(spark, tables_dir))
 
 
@@ -70,58 +74,72 @@ def hour_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overall_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: clean detections, date range, mean brightness, mean and maximum FRP."""
     return R.overall_summary(_clean(spark, tables_dir))
 
 
 def yearly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean detections, mean brightness and mean FRP per year."""
     return R.yearly_report(_clean(spark, tables_dir))
 
 
 def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean detections, mean brightness and mean FRP per year and month."""
     return R.monthly_report(_clean(spark, tables_dir))
 
 
 def daynight_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean detections and means per raw day/night code, with a period label."""
     return R.daynight_report(_clean(spark, tables_dir))
 
 
 def confidence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean detections and means per raw confidence code, with a label."""
     return R.confidence_report(_clean(spark, tables_dir))
 
 
 def top_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten acquisition dates with the most clean detections."""
     return R.top_days(_clean(spark, tables_dir))
 
 
 def grid_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirty 0.1-degree grid cells with the most clean detections."""
     return R.grid_hotspots(_clean(spark, tables_dir))
 
 
 def hotspots_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest grid cells of each year."""
     return R.hotspots_by_year(_clean(spark, tables_dir))
 
 
 def top_days_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest acquisition dates of each year."""
     return R.top_days_by_year(_clean(spark, tables_dir))
 
 
 def monthly_daynight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly detections split into day, night and unknown periods."""
     return R.monthly_daynight(_clean(spark, tables_dir))
 
 
 def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections and mean FRP by derived hour and period."""
     return R.hourly_profile(_clean(spark, tables_dir))
 
 
 def daynight_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of clean detections per day, night and unknown period."""
     return R.daynight_share(_clean(spark, tables_dir))
 
 
 def seasonal_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly counts with one column per year (2023-2025)."""
     return R.seasonal_series(_clean(spark, tables_dir))
 
 
 def frp_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections per doubling FRP bin, with each bin's daytime share."""
     return R.frp_histogram(_clean(spark, tables_dir))
 
 
@@ -129,18 +147,22 @@ def frp_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cell_month_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections, mean and maximum FRP per grid cell and month."""
     return ST.cell_month_cube(_clean(spark, tables_dir))
 
 
 def cell_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grid cell: first and last date, active days and the longest run of consecutive days."""
     return ST.cell_persistence(_clean(spark, tables_dir))
 
 
 def cell_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections per grid cell and year beside the year before."""
     return ST.cell_year_change(_clean(spark, tables_dir))
 
 
 def rolling_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A gap-free daily series of clean detections with a trailing seven-day total."""
     return ST.rolling_daily_counts(_clean(spark, tables_dir))
 
 
@@ -165,39 +187,47 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete-case rows for the risk model: six features, date, time parts and raw codes."""
     return _model_input(spark, tables_dir)
 
 
 def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model-input rows with z-scores of the six features."""
     return FE.standardized_features(_model_input(spark, tables_dir))
 
 
 def kmeans_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model-input rows with z-scores and the index of their nearest k-means centre."""
     inputs, model = _fitted(spark, tables_dir)
     return model.assign(model.standardize(inputs))
 
 
 def cluster_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitted centres in standardised units, one row per cluster and feature."""
     _, model = _fitted(spark, tables_dir)
     return model.centers_frame(spark)
 
 
 def model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: number of clusters and squared-Euclidean silhouette of the fit."""
     inputs, model = _fitted(spark, tables_dir)
     return RM.metrics_frame(spark, model.k, RM.silhouette_score(model, inputs))
 
 
 def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, mean position, brightness, FRP, confidence and day share per cluster."""
     _, model = _fitted(spark, tables_dir)
     return model.profile(spark)
 
 
 def risk_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters ranked by rounded mean FRP and named High, Medium and Low."""
     _, model = _fitted(spark, tables_dir)
     return model.ranking(spark)
 
 
 def risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster profile with each cluster's risk tier."""
     _, model = _fitted(spark, tables_dir)
     return RK.risk_profile(model.profile(spark), model.ranking(spark))
 
@@ -208,14 +238,17 @@ def risk_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_risk_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections and mean FRP per month and risk tier."""
     return RK.monthly_risk_mix(_scored(spark, tables_dir))
 
 
 def cell_risk_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grid cell: detections, High points and the dominant risk tier."""
     return RK.cell_risk_map(_scored(spark, tables_dir))
 
 
 def tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections per risk tier, in the palette's tier order."""
     return DB.tier_counts(_scored(spark, tables_dir), read_table(spark, tables_dir, "tier_palette"))
 
 
@@ -226,11 +259,13 @@ def dashboard_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map-sample points with their tier's display colour."""
     sample = SA.sample_exact(_scored(spark, tables_dir), SAMPLE_SIZE, SAMPLE_SEED)
     return DB.map_points(sample, read_table(spark, tables_dir, "tier_palette"))
 
 
 def headline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row dashboard header: counts, date range, FRP figures and the model's silhouette."""
     clean = _clean(spark, tables_dir)
     inputs = FE.model_input(clean)
     model = RM.fit_risk_model(inputs)
@@ -238,14 +273,17 @@ def headline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows at the raw, clean, model-input and map-sample stages."""
     return SG.stage_counts(read_detections(spark, tables_dir), SAMPLE_SIZE)
 
 
 def reproducible_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deterministic integer k-means on quantised z-scores (k = 3, 10 iterations)."""
     return RP.reproducible_kmeans(FE.standardized_features(_model_input(spark, tables_dir)))
 
 
 def silhouette_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silhouette and cost of k-means fits for k = 2..8."""
     return MS.silhouette_by_k(_model_input(spark, tables_dir))
 
 
@@ -266,14 +304,17 @@ def _archive_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared against delivered rows per feed batch, with a status."""
     return FD.batch_reconciliation(read_table(spark, tables_dir, "feed_batches"), _feed(spark, tables_dir))
 
 
 def feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per acquisition date: how late feed rows arrive after the satellite pass."""
     return FD.feed_latency(_feed(spark, tables_dir))
 
 
 def nrt_superseded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per acquisition date: feed detections the archive supersedes and their FRP difference."""
     return FD.superseded(_feed_rows(spark, tables_dir), _archive_valid(spark, tables_dir))
 
 
@@ -288,6 +329,7 @@ def nrt_archive_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merged_grid_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid hotspots over the archive merged with the newer feed detections."""
     merged = FD.merge_feed_into_archive(_archive_valid(spark, tables_dir), _feed_rows(spark, tables_dir))
     return R.merged_grid_hotspots(merged)
 
@@ -314,10 +356,12 @@ def partitioned_clean_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered CSV lines parsed by header name into typed raw detection rows."""
     return L.landing_rows(read_table(spark, tables_dir, "landing_lines"))
 
 
 def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered CSV lines that do not parse, with file, line number and text."""
     return L.landing_quarantine(read_table(spark, tables_dir, "landing_lines"))
 
 
@@ -341,12 +385,14 @@ def _ingest_feed_stream(spark: SparkSession, tables_dir: str, root: str) -> str:
 
 
 def nrt_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed into a de-duplicated clean feed table and return that table."""
     root = run_folder(spark, "feed-stream")
     table = _ingest_feed_stream(spark, tables_dir, root)
     return FI.read_feed_table(spark, table)
 
 
 def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-date feed counts and FRP figures kept up to date by a streaming aggregation."""
     root = run_folder(spark, "feed-daily")
     table = _ingest_feed_stream(spark, tables_dir, root)
     out = join_path(root, "daily_counts")
@@ -355,6 +401,7 @@ def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hotspot_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per date and grid cell when its feed detections reach 25."""
     root = run_folder(spark, "feed-alerts")
     table = _ingest_feed_stream(spark, tables_dir, root)
     out = join_path(root, "alerts")
@@ -379,14 +426,17 @@ def streaming_kmeans_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: exact detections and an estimate of the distinct grid cells."""
     return AP.approx_distinct_cells(_clean(spark, tables_dir))
 
 
 def frp_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year: approximate median, 90th and 99th FRP percentiles."""
     return AP.frp_quantiles(_clean(spark, tables_dir))
 
 
 def approx_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest grid cells found with bounded-memory (Misra-Gries) counting."""
     return AP.approx_hotspots(_clean(spark, tables_dir))
 
 
@@ -404,18 +454,21 @@ def ingest_clean_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exploratory_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the seven reports as one CSV file each; return the rows written per report."""
     root = run_folder(spark, "reports")
     clean = WF.ingest_clean_detections(read_detections(spark, tables_dir), root)
     return WF.export_exploratory_reports(clean, root)
 
 
 def risk_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the risk model, write scored points, cluster summary and metrics; return the scored points."""
     root = run_folder(spark, "risk-model")
     clean = WF.ingest_clean_detections(read_detections(spark, tables_dir), root)
     return WF.train_and_export_model(clean, root)
 
 
 def final_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the ten exported results under final names; report published and missing ones."""
     root = run_folder(spark, "final-export")
     clean = WF.ingest_clean_detections(read_detections(spark, tables_dir), root)
     WF.export_exploratory_reports(clean, root)
@@ -424,6 +477,7 @@ def final_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and store the five dashboard datasets; return the rows stored per dataset."""
     root = run_folder(spark, "dashboard")
     raw, palette = _raw_and_palette(spark, tables_dir)
     clean = WF.ingest_clean_detections(raw, root)
