@@ -21,7 +21,6 @@ from firelens.operators import features as FE
 from firelens.operators import reports as R
 from firelens.operators import reproducible as RP
 from firelens.operators import risk as RK
-from firelens.operators import sampling as SA
 from firelens.operators import spacetime as ST
 from firelens.plans import landing_ingest as LI
 from firelens.plans import model_selection as MS
@@ -186,6 +185,13 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RK.scored_points(model.score(inputs))
 
 
+def _stored_scored(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Scored points written once under ``root`` and read back, so later passes read Parquet."""
+    path = join_path(root, "points")
+    _scored(spark, tables_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(S.SCORED_POINT).parquet(path)
+
+
 def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete-case rows for the risk model: six features, date, time parts and raw codes."""
     return _model_input(spark, tables_dir)
@@ -255,12 +261,13 @@ def tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draw the map sample of the scored points and store it as one CSV file (and Parquet)."""
     root = run_folder(spark, "map-sample")
-    return WF.write_sample(_scored(spark, tables_dir), root)
+    return WF.write_sample(_stored_scored(spark, tables_dir, root), root)
 
 
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map-sample points with their tier's display colour."""
-    sample = SA.sample_exact(_scored(spark, tables_dir), SAMPLE_SIZE, SAMPLE_SEED)
+    root = run_folder(spark, "map-points")
+    sample = WF.write_sample(_stored_scored(spark, tables_dir, root), root)
     return DB.map_points(sample, read_table(spark, tables_dir, "tier_palette"))
 
 
