@@ -12,12 +12,11 @@ from collections import deque
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firelens.llm.texts import Remembered, column, cut_texts, map_batches
+from firelens.llm.texts import Remembered, column, cut_words, map_batches
 from firelens.session import table_path
 
 #: The mark that a word's first piece starts with.
@@ -79,10 +78,8 @@ class PieceCounter:
         self._words = Remembered(REMEMBERED)
 
     def count_word(self, word: str) -> int:
-        """The number of pieces of one word, none for the empty word."""
+        """The number of pieces of one word."""
         next_nodes, fail, popped = self._next, self._fail, self._popped
-        if not word:
-            return 0
         node = total = 0
         for c in WORD_START + word:
             while c not in next_nodes[node] and node:
@@ -98,14 +95,11 @@ class PieceCounter:
         return total
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of words (split at white space) and of pieces of each text; null counts as empty text."""
-        cut = cut_texts(pc.utf8_split_whitespace(pc.fill_null(texts, "")))
-        words = cut.distinct.to_pylist()  # with an empty one where a text begins or ends with white space
-        pieces = np.array(self._words.look_up(words, lambda new: map(self.count_word, new)), np.int64)
-        return tuple(
-            np.diff(np.concatenate([[0], np.cumsum(counts[cut.codes])])[cut.first])
-            for counts in (np.array([word != "" for word in words], np.int64), pieces)
-        )
+        """The number of words and of pieces of each text; null counts as empty text."""
+        cut = cut_words(texts)
+        pieces = self._words.look_up(cut.distinct.to_pylist(), lambda new: map(self.count_word, new))
+        sums = np.concatenate([[0], np.cumsum(np.array(pieces, np.int64)[cut.codes])])
+        return np.diff(cut.first), np.diff(sums[cut.first])
 
 
 def count_pieces(documents: DataFrame, pieces: list[str]) -> DataFrame:

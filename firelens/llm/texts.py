@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firelens.session import ship_package
@@ -161,6 +161,16 @@ def _ramp(lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file to any storage that the session's Hadoop settings reach."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
+    try:
+        out.write(bytearray(content))
+    finally:
+        out.close()
+
+
 def column(batch: pa.RecordBatch, name: str) -> pa.Array:
     """The column called ``name``."""
     return batch.column(batch.schema.get_field_index(name))
@@ -181,6 +191,13 @@ def cut_texts(parts: pa.ListArray) -> CutTexts:
     return CutTexts(encoded.dictionary, encoded.indices.to_numpy(), first - first[0])
 
 
+def cut_words(texts: pa.Array) -> CutTexts:
+    """Texts cut into their words, without any Python object per word."""
+    cut = cut_texts(pc.ascii_split_whitespace(pc.fill_null(texts, "")))
+    word = pc.not_equal(cut.distinct, "").to_numpy(zero_copy_only=False)[cut.codes]  # not so where white space is at an end
+    return CutTexts(cut.distinct, cut.codes[word], np.concatenate([[0], np.cumsum(word)])[cut.first])
+
+
 def join_parts(values: pa.Array, codes: np.ndarray, first: np.ndarray) -> pa.BinaryArray:
     """For each text, the values of its parts put together; ``codes`` says which value each part has."""
     joined = values.cast(pa.large_binary()).take(pa.array(codes))
