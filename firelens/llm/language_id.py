@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firelens.llm.texts import column, id_share, map_batches, small_batches
+from firelens.llm.texts import add_counts, column, id_share, map_batches, small_batches
 from firelens.session import ship_package, table_path
 
 UNKNOWN = "und"
@@ -42,14 +42,6 @@ def _letters() -> np.ndarray:
     return np.array([c if unicodedata.category(chr(c))[0] in "LM" else _EDGE for c in range(sys.maxunicode + 1)], np.uint64)
 
 
-def add_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys with the sum of their counts."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[begins], np.add.reduceat(counts, begins) if len(keys) else counts
-
-
 def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of one to three letters in a text and how often each occurs.
 
