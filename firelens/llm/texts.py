@@ -23,6 +23,8 @@ from firelens.session import ship_package
 STEP_BYTES = 1 << 20
 #: Words longer than this many bytes are hashed one by one.
 LONG_WORD = 128
+#: Distinct keys that a task counts in memory before it passes the counts on.
+MOST_KEYS = 3_000_000
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[[9, 10, 11, 12, 13, 32]] = False
@@ -50,7 +52,7 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordB
     return rows.mapInArrow(run, schema)
 
 
-def small_batches(batch: pa.RecordBatch, max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batch: pa.RecordBatch, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``max_bytes`` each, one row at least."""
     pieces = min(batch.num_rows, -(-batch.nbytes // max_bytes))
     if pieces <= 1:
@@ -151,7 +153,7 @@ def hash_shingles(hashes: np.ndarray, first: np.ndarray, size: int, short: bool
     if short:
         for i in np.flatnonzero((counts > 0) & (counts < size)):
             own = hashes[first[i] : first[i + 1]]
-            out[out_first[i]] = (own * _PLACE_VALUE[: len(own)]).sum(dtype=np.uint64) + _PLACE_VALUE[size + len(own)]
+            out[out_first[i]] = np.append(own * _PLACE_VALUE[: len(own)], _PLACE_VALUE[size + len(own)]).sum(dtype=np.uint64)
     return mix(out), out_first
 
 
@@ -176,6 +178,37 @@ def column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(batch.schema.get_field_index(name))
 
 
+def add_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys with the sum of their counts."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    return keys[begins], np.add.reduceat(counts, begins) if len(keys) else counts
+
+
+def sum_over_task(batches: Iterable[pa.RecordBatch], keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct 64-bit keys of a task's batches with their counts, given out whenever ``MOST_KEYS`` have gathered."""
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for batch in (part for whole in batches for part in small_batches(whole)):
+        new = np.unique(keys_of(batch), return_counts=True)
+        keys, counts = add_counts(np.concatenate([keys, new[0]]), np.concatenate([counts, new[1]]))
+        if len(keys) > MOST_KEYS:
+            yield keys, counts
+            keys, counts = keys[:0], counts[:0]
+    yield keys, counts
+
+
+def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """``key`` and ``n`` for every distinct 64-bit key that ``keys_of`` finds in the batches of ``rows``."""
+    ship_package(rows.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in sum_over_task(batches, keys_of):
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+
+    return rows.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
 class CutTexts(NamedTuple):
     """Texts cut into parts: the distinct parts, the number of each part in turn, and each text's first part."""
 
