@@ -25,7 +25,7 @@ from firelens.session import table_path
 #: How text is split before merging: contractions, words, numbers, other marks and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words that a worker remembers before it forgets those not in use.
-REMEMBERED = 800_000
+REMEMBERED = 250_000
 #: Pieces up to this many bytes are merged side by side, so many at a time.
 SHORT = 64
 SIDE_BY_SIDE = 16_384
@@ -207,31 +207,37 @@ class ByteBpe:
         return join_parts(self._tokens, np.frombuffer(raw.tobytes(), "<u4"), offsets // 4)
 
 
-def encode_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (binary, four bytes per id) of every whole text; null and empty texts have no ids."""
+def encode_documents(documents: DataFrame, ranks_file: str, decode: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids`` (binary, four bytes per id) of every whole text; null and empty texts have no ids.
+
+    With ``decode`` there is also ``decoded``, the UTF-8 bytes that the ids stand for. Doing both in one step
+    spares a second Python worker for each task.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(ByteBpe(ranks_file))
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([column(batch, "doc_id"), shared.value.encode(column(batch, "text"))], ["doc_id", "ids"])
+        columns = {"doc_id": column(batch, "doc_id"), "ids": shared.value.encode(column(batch, "text"))}
+        if decode:
+            columns["decoded"] = shared.value.decode(columns["ids"])
+        return pa.RecordBatch.from_pydict(columns)
 
-    return map_batches(
-        documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), encode, "doc_id long, ids binary"
-    )
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return map_batches(texts, encode, "doc_id long, ids binary" + ", decoded binary" * decode)
 
 
 def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
-    """Add ``decoded``, the UTF-8 bytes that the ids of each row stand for."""
+    """``doc_id`` and ``decoded``, the UTF-8 bytes that the ``ids`` of each row stand for."""
     shared = encoded.sparkSession.sparkContext.broadcast(ByteBpe(ranks_file))
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*batch.columns, shared.value.decode(column(batch, "ids"))], ["doc_id", "ids", "decoded"])
+        return pa.RecordBatch.from_arrays([column(batch, "doc_id"), shared.value.decode(column(batch, "ids"))], ["doc_id", "decoded"])
 
-    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, ids binary, decoded binary")
+    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, decoded binary")
 
 
 def digest_round_trip(documents: DataFrame, ranks_file: str) -> DataFrame:
     """Encode and decode every document, and give the number of ids and the SHA-256 of the ids and of the decoded bytes."""
-    return decode_documents(encode_documents(documents, ranks_file), ranks_file).select(
+    return encode_documents(documents, ranks_file, decode=True).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

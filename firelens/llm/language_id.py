@@ -26,6 +26,8 @@ UNKNOWN = "und"
 #: N-grams in a language's profile, and those of a document that are compared.
 PROFILE_SIZE = 1000
 DOCUMENT_SIZE = 300
+#: Documents less close than this to every language are taken to be in none.
+LEAST_SCORE = 0.2
 #: Letters that are counted at a time; longer texts are counted part by part, and a part's edge is a word edge.
 STEP_CHARS = 1 << 20
 #: Profiles reach every executor, so their number must be small.
@@ -145,6 +147,20 @@ def predict_languages(documents: DataFrame, profiles: Profiles) -> DataFrame:
     return map_batches(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), predict, PREDICTION)
 
 
+def keep_languages(documents: DataFrame, profiles: Profiles, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The documents, with all their columns, whose text is close enough to some profile.
+
+    Null text, text without letters and text that shares hardly any n-gram with the closest language are left out.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(profiles)
+
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = (closest_language(text.as_py() or "", shared.value) for text in column(batch, "text"))
+        return batch.filter(pa.array([lang != UNKNOWN and score >= least_score for lang, score in found], pa.bool_()))
+
+    return map_batches(documents, keep, documents.schema)
+
+
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document of the table ``documents``, learned from three quarters of them.
 

@@ -153,13 +153,14 @@ def fit_field(rows: list[np.ndarray], tags: list[np.ndarray], rounds: int = 150)
 def learn_field(documents: DataFrame) -> Field | None:
     """A field learned from the patterns' matches in at most ``SAMPLE_TEXTS`` texts with a match and as many without.
 
-    The texts with the lowest hashes are taken. Without any match there is nothing to learn, and the result is None.
+    The documents whose ids have the lowest hashes are taken. Without any match there is nothing to learn, and the result is None.
     """
     hit = F.col("text").rlike("|".join(pattern.pattern for pattern in (_ASSIGN, _ACCESS, _HEX)))
-    texts = documents.where("text is not null").select(F.col("text").cast("string"))
+    texts = documents.where("text is not null").select("doc_id", F.col("text").cast("string"))
     rows, tags = [], []
-    for sample in (texts.where(hit), texts.where(~hit)):
-        for (text,) in sample.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS).collect():
+    for some in (texts.where(hit), texts.where(~hit)):
+        chosen = some.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS)  # ids first, then their texts
+        for (text,) in texts.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").select("text").collect():
             words, spans = [*_WORD.finditer(text)], sorted(find_patterns(text))
             if len(words) < 2 * CONTEXT + 1:
                 continue
@@ -252,6 +253,32 @@ def find_secrets(documents: DataFrame, field: Field | None) -> DataFrame:
     return map_batches(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), find, f"doc_id long, spans {SPANS}")
 
 
+def mask_secrets(documents: DataFrame, field: Field | None, mask: str = "[secret]") -> DataFrame:
+    """The documents, with all their columns, and every secret in ``text`` replaced; other text stays as it is."""
+    shared = documents.sparkSession.sparkContext.broadcast(SecretFinder(field))
+
+    def replace(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = column(batch, "text").to_pylist()
+        for i, spans in enumerate(shared.value.find(column(batch, "text"))):
+            for start, end in reversed(merged([(start, end) for start, end, _ in spans])):
+                texts[i] = texts[i][:start] + mask + texts[i][end:]
+        place = batch.schema.get_field_index("text")
+        return batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
+
+    return map_batches(documents, replace, documents.schema)
+
+
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted spans with overlapping ones made one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
 def span_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

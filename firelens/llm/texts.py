@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firelens.session import ship_package
 
@@ -39,7 +40,9 @@ _PLACE_VALUE = _RANDOM.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _POWERS: dict[str, np.ndarray] = {}
 
 
-def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType
+) -> DataFrame:
     """Apply ``function`` to every Arrow batch of ``rows``; a batch for which it returns None gives no rows."""
     ship_package(rows.sparkSession)
 

@@ -30,7 +30,9 @@ WIDTHS = np.array([64, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 ESCAPE = 0
 BLOCK_IDS = 1024
 #: Words that a worker remembers before it forgets those not in use.
-REMEMBERED = 800_000
+REMEMBERED = 250_000
+#: Words that the tokenizer gets at once; what it returns for each takes far more room than the ids.
+WORDS_AT_ONCE = 4096
 #: The id that ends every document.
 END_ID = 1
 
@@ -136,8 +138,9 @@ class WordTokenizer:
         self._words = Remembered(REMEMBERED)
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for encoded in self._tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield np.array(encoded.ids, "<u4").tobytes()
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            for encoded in self._tokenizer.encode_batch_fast(words[at : at + WORDS_AT_ONCE], add_special_tokens=False):
+                yield np.array(encoded.ids, "<u4").tobytes()
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty text."""
