@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firelens.llm.texts import store
+
 
 def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``root`` for every node of ``edges`` (``a``, ``b``); the root is the lowest node that it can reach.
@@ -13,12 +15,8 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     chains. Each turn's edges are written under ``folder`` and read again. The lowest neighbour of each node is
     found by an aggregate and joined back, so a node with very many neighbours is no single task's work.
     """
-    spark = edges.sparkSession
-
     def stored(rows: DataFrame, turn: int) -> tuple[DataFrame, tuple]:
-        path = f"{folder}/edges-{turn}"
-        rows.write.parquet(path)
-        rows = spark.read.parquet(path)
+        rows = store(rows, f"{folder}/edges-{turn}")
         return rows, tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("high", "low") % 1_000_003)).first())
 
     def tied(pairs: DataFrame) -> DataFrame:

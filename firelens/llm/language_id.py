@@ -101,7 +101,7 @@ def learn_profiles(documents: DataFrame) -> Profiles:
         .withColumn("rank", F.row_number().over(best) - 1)
         .where(F.col("rank") < PROFILE_SIZE)
         .select("lang", "ngram", "rank")
-        .toPandas()
+        .toArrow().to_pandas()
     )
     languages = sorted(set(rows.lang))
     if len(languages) > MAX_LANGUAGES:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firelens.llm.texts import IS_WORD, column, find_words, hash_shingles, hash_words, map_batches, mix, text_bytes
+from firelens.llm.texts import IS_WORD, column, find_words, hash_shingles, hash_words, map_batches, mix, store, text_bytes
 from firelens.session import run_folder, table_path
 
 SYMBOLS = "#*$%&|<>"
@@ -183,8 +183,7 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = spark.read.parquet(table_path(tables_dir, "documents"))
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     counts = run_folder(spark, "document-counts")
-    measure_documents(documents).withColumn("stratum", length_class()).write.parquet(counts)
-    measured = spark.read.parquet(counts)
+    measured = store(measure_documents(documents).withColumn("stratum", length_class()), counts)
     cutoffs = learn_cutoffs(measured, labels)
     base_failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
     return (

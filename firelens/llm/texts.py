@@ -8,6 +8,7 @@ code runs per word. Null text counts as empty text everywhere.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -166,6 +167,28 @@ def _ramp(lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+@contextmanager
+def shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within this block, a query's shuffle files go when it ends instead of staying for another use of its plan.
+
+    For queries that run once. Files that a lost executor held are made again while the query runs, as always.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as Parquet and read them again, so that no later step works them out anew."""
+    with shuffle_cleanup(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file to any storage that the session's Hadoop settings reach."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
