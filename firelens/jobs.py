@@ -18,10 +18,12 @@ from firelens.operators import dashboard as DB
 from firelens.operators import feed as FD
 from firelens.operators import landing as L
 from firelens.operators import features as FE
+from firelens.operators import profile as PR
 from firelens.operators import reports as R
 from firelens.operators import reproducible as RP
 from firelens.operators import risk as RK
 from firelens.operators import spacetime as ST
+from firelens.operators import zones as Z
 from firelens.plans import landing_ingest as LI
 from firelens.plans import model_selection as MS
 from firelens.plans import scoring as SC
@@ -29,9 +31,10 @@ from firelens.plans import tables as TB
 from firelens.plans import workflow as WF
 from firelens.plans import stages as SG
 from firelens.plans import risk_model as RM
-from firelens.session import join_path, path_exists, run_folder
+from firelens.session import join_path, run_folder, table_path
 from firelens.sources.reports import read_report, write_report
 from firelens.sources.tables import read_detections, read_table
+from firelens.sources.views import preview, sql_over
 from firelens.streaming import feed_ingest as FI
 from firelens.streaming import kmeans as SK
 from firelens.streaming import monitors as MO
@@ -165,6 +168,24 @@ def rolling_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.rolling_daily_counts(_clean(spark, tables_dir))
 
 
+def zone_risk_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every grid cell's detections, mean brightness and FRP, and its risk tier among all cells."""
+    return Z.zone_risk_tiers(_clean(spark, tables_dir))
+
+
+def raw_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, non-finite and distinct values and the range of every raw column."""
+    return PR.column_profile(read_detections(spark, tables_dir))
+
+
+TYPE_AND_YEAR = "SELECT type, year, count(*) AS detections, max(frp) AS max_frp FROM clean_detections GROUP BY type, year"
+
+
+def sql_over_clean(spark: SparkSession, tables_dir: str, query: str = TYPE_AND_YEAR) -> DataFrame:
+    """Any SQL query over the clean rows, which it reads as ``clean_detections``; by default counts by source type and year."""
+    return sql_over(_clean(spark, tables_dir), query)
+
+
 # Risk model ------------------------------------------------------------------------------------
 
 SAMPLE_SIZE = 50_000
@@ -243,6 +264,12 @@ def risk_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scored(spark, tables_dir)
 
 
+def scored_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 20 scored points by date, hour, position and measures, to check clusters and tiers by eye."""
+    order = ["acq_date", "hour", "latitude", "longitude", "brightness", "frp", "confidence", "daynight"]
+    return preview(_scored(spark, tables_dir), S.SCORED_POINT_COLUMNS, 20, order)
+
+
 def monthly_risk_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detections and mean FRP per month and risk tier."""
     return RK.monthly_risk_mix(_scored(spark, tables_dir))
@@ -320,6 +347,11 @@ def feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.feed_latency(_feed(spark, tables_dir))
 
 
+def feed_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates of the feed's window with no feed rows, or far fewer than the archive suggests."""
+    return FD.coverage_gaps(FD.clean_feed(_feed_rows(spark, tables_dir)), _clean(spark, tables_dir))
+
+
 def nrt_superseded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per acquisition date: feed detections the archive supersedes and their FRP difference."""
     return FD.superseded(_feed_rows(spark, tables_dir), _archive_valid(spark, tables_dir))
@@ -372,6 +404,11 @@ def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.landing_quarantine(read_table(spark, tables_dir, "landing_lines"))
 
 
+def landing_to_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take delivered CSV lines to the clean table in one run and return the rows appended to it."""
+    return LI.landing_to_clean(spark, read_table(spark, tables_dir, "landing_lines"), run_folder(spark, "landed-clean"))
+
+
 def incremental_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest landing files in batches, stopping after one batch and then resuming to the end."""
     lines = read_table(spark, tables_dir, "landing_lines")
@@ -386,7 +423,7 @@ def incremental_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFram
 def _ingest_feed_stream(spark: SparkSession, tables_dir: str, root: str) -> str:
     """Drain the feed table of ``tables_dir`` through the streaming ingest; returns the feed table path."""
     table = join_path(root, "feed_table")
-    source = FI.feed_stream(spark, tables_dir, file_pattern="nrt_detections.parquet")
+    source = FI.feed_stream(spark, table_path(tables_dir, "nrt_detections"))
     FI.run_feed_ingest(spark, source, table, join_path(root, "checkpoints", "ingest"))
     return table
 
@@ -403,7 +440,7 @@ def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "feed-daily")
     table = _ingest_feed_stream(spark, tables_dir, root)
     out = join_path(root, "daily_counts")
-    MO.start_daily_counts(FI.table_stream(spark, table), out, join_path(root, "checkpoints", "daily")).awaitTermination()
+    MO.start_daily_counts(FI.table_stream(spark, table), table, out, join_path(root, "checkpoints", "daily")).awaitTermination()
     return MO.read_daily_counts(spark, out)
 
 
@@ -412,9 +449,7 @@ def hotspot_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "feed-alerts")
     table = _ingest_feed_stream(spark, tables_dir, root)
     out = join_path(root, "alerts")
-    MO.start_alerts(FI.table_stream(spark, table), out, join_path(root, "checkpoints", "alerts")).awaitTermination()
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], MO.ALERT_SCHEMA + ", detections long")
+    MO.start_alerts(FI.table_stream(spark, table), table, out, join_path(root, "checkpoints", "alerts")).awaitTermination()
     return MO.read_alerts(spark, out, FI.read_stored(spark, table))
 
 
@@ -424,7 +459,7 @@ def streaming_kmeans_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = RM.fit_risk_model(_model_input(spark, tables_dir))
     table = _ingest_feed_stream(spark, tables_dir, root)
     SK.start_streaming_clusters(
-        FI.table_stream(spark, table, files_per_trigger=1), model, root, join_path(root, "checkpoints", "clusters")
+        FI.table_stream(spark, table), model, root, join_path(root, "checkpoints", "clusters")
     ).awaitTermination()
     return SK.read_labels(spark, root)
 

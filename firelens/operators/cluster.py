@@ -83,16 +83,13 @@ def fit_kmeans(
     vectors = _assemble(df.select(*z_cols), z_cols).select(VECTOR)
     vectors = spread(vectors).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        try:
-            model = _kmeans(k, seed, max_iter, tol).fit(vectors)
-        except Exception:
+        distinct = vectors.limit(100 * k).distinct().limit(k).collect()  # enough in nearly all tables
+        if len(distinct) < k:
             distinct = vectors.distinct().limit(k).collect()
-            if len(distinct) >= k:
-                raise
-            if len(distinct) <= 1:
-                centers = [list(map(float, distinct[0][VECTOR]))] if distinct else []
-                return FittedKMeans(centers, 0.0, list(z_cols))
-            model = _kmeans(len(distinct), seed, max_iter, tol).fit(vectors)
+        if len(distinct) <= 1:
+            centers = [list(map(float, distinct[0][VECTOR]))] if distinct else []
+            return FittedKMeans(centers, 0.0, list(z_cols))
+        model = _kmeans(len(distinct), seed, max_iter, tol).fit(vectors)
         centers = [list(map(float, c)) for c in model.clusterCenters()]
         return FittedKMeans(centers, float(model.summary.trainingCost), list(z_cols))
     finally:
@@ -192,7 +189,9 @@ def silhouette(assigned: DataFrame, z_cols: list[str] = Z_COLUMNS, cluster_col:
 
 
 def cost(assigned: DataFrame, centers: list[list[float]], z_cols: list[str] = Z_COLUMNS, cluster_col: str = "cluster") -> float:
-    """Sum over rows of the squared distance to their own centre."""
+    """Sum over rows of the squared distance to their own centre; 0 without centres."""
+    if not centers:
+        return 0.0
     own = None
     for i, c in enumerate(centers):
         d = squared_distance(c, z_cols)

@@ -110,9 +110,17 @@ def _archive_min_frp(archive_valid: DataFrame) -> DataFrame:
     return archive_valid.groupBy(*S.IDENTITY).agg(F.min("frp").alias("archive_frp"))
 
 
+def archive_matches(archive: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """The archive rows whose identity the feed has too.
+
+    The feed is a small part of the archive, so this comes before anything that groups archive rows by identity.
+    """
+    return archive.join(identity_keys(feed_rows).distinct(), identity_match(), "left_semi")
+
+
 def superseded(feed_rows: DataFrame, archive_valid: DataFrame) -> DataFrame:
     """Per parsed acquisition date of the feed: feed rows, superseded rows and mean |FRP difference|."""
-    arch = _archive_min_frp(archive_valid).select(*[F.col(c).alias(f"a_{c}") for c in S.IDENTITY], "archive_frp")
+    arch = _archive_min_frp(archive_matches(archive_valid, feed_rows)).select(*[F.col(c).alias(f"a_{c}") for c in S.IDENTITY], "archive_frp")
     matched = feed_rows.join(arch, identity_match("a_"), "left")
     # Clean archive rows always carry a finite FRP, so a non-NULL minimum marks a match.
     hit = F.col("archive_frp").isNotNull()
@@ -136,7 +144,29 @@ def merge_feed_into_archive(archive_valid: DataFrame, feed_rows: DataFrame) -> D
     one key), and running the merge again over its own output inserts nothing.
     """
     target = archive_valid.select(*S.RAW_COLUMNS, F.lit(ARCHIVE).alias("origin"))
-    keys = identity_keys(archive_valid).distinct()
+    keys = identity_keys(archive_matches(archive_valid, feed_rows)).distinct()
     source = feed_rows.select(*S.RAW_COLUMNS)
     inserted = source.join(keys, identity_match(), "left_anti")
     return target.unionByName(inserted.select(*S.RAW_COLUMNS, F.lit(FEED).alias("origin")))
+
+
+def coverage_gaps(feed_clean: DataFrame, archive_clean: DataFrame) -> DataFrame:
+    """Every date of the feed's window with its feed rows and those that the archive's rows of that date suggest.
+
+    A date is ``missing`` without feed rows, and ``low`` with fewer than half of the expected ones.
+    """
+    feed = feed_clean.filter(F.col("acq_date").isNotNull()).groupBy("acq_date").agg(F.count(F.lit(1)).alias("feed_rows"))
+    archive = archive_clean.filter(F.col("acq_date").isNotNull()).groupBy("acq_date").agg(F.count(F.lit(1)).alias("archive_rows"))
+    span = feed.agg(F.min("acq_date").alias("first"), F.max("acq_date").alias("last")).where("first is not null")
+    dates = span.select(F.explode(F.sequence("first", "last")).alias("acq_date"))
+    days = dates.join(feed, "acq_date", "left").join(archive, "acq_date", "left").fillna(0, ["feed_rows", "archive_rows"])
+    totals = days.agg(F.sum("feed_rows").alias("f"), F.sum("archive_rows").alias("a"))  # one row
+    exact = {c: F.col(c).cast("decimal(19,0)") for c in ("feed_rows", "archive_rows", "f", "a")}
+    low = exact["feed_rows"] * 2 * exact["a"] < exact["archive_rows"] * exact["f"]
+    return days.crossJoin(F.broadcast(totals)).select(
+        "acq_date",
+        "feed_rows",
+        "archive_rows",
+        F.when(F.col("a") > 0, F.col("archive_rows").cast("double") * F.col("f") / F.col("a")).alias("expected_rows"),
+        F.when(F.col("feed_rows") == 0, "missing").when(low, "low").otherwise("ok").alias("status"),
+    )

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from firelens import schema as S
 
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+PLAIN_INTEGER = r"\A-?[0-9]+\z"
 BYTE_ORDER_MARK = "﻿"
 
 
 def _text() -> Column:
     """The line without a trailing carriage return, and without a byte-order mark on line 1."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     return F.when(F.col("line_no") == 1, F.regexp_replace(text, f"^{BYTE_ORDER_MARK}", "")).otherwise(text)
 
 

@@ -99,10 +99,11 @@ def sample_exact(df: DataFrame, n: int = 50000, seed: int = 42) -> DataFrame:
     total = df.count()
     if total <= n:
         return df
+    nulls = F.array(*[F.col(f"`{c}`").isNull() for c in cols])  # the hash itself passes over NULLs
     hashed = df.withColumns(
         {
-            "h1": F.xxhash64(F.lit(seed), F.lit("a"), *cols),
-            "h2": F.xxhash64(F.lit(seed), F.lit("b"), *cols),
+            "h1": F.xxhash64(F.lit(seed), F.lit("a"), *cols, nulls),
+            "h2": F.xxhash64(F.lit(seed), F.lit("b"), *cols, nulls),
         }
     )
     copies = hashed.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("copies"))

@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from firelens import schema as S
+from firelens.operators import clean as C
 from firelens.operators import landing as L
-from firelens.session import join_path
+from firelens.session import join_path, run_folder
 from firelens.session import path_exists as _exists
 
 RECORD_SCHEMA = T.StructType(
@@ -45,7 +47,7 @@ def _committed(spark: SparkSession, target: str, part: str) -> DataFrame | None:
     if not _exists(spark, path):
         return None
     attempts = loaded_record(spark, target).select("attempt").distinct()
-    return spark.read.parquet(path).join(F.broadcast(attempts), "attempt", "left_semi").drop("attempt")
+    return spark.read.parquet(path).join(attempts, "attempt", "left_semi").drop("attempt")
 
 
 def target_rows(spark: SparkSession, target: str) -> DataFrame:
@@ -115,3 +117,20 @@ def ingest_landing(
             break
         runs += 1
     return target_rows(spark, target)
+
+
+def landing_to_clean(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Parse delivered CSV lines, clean the rows and append them to the clean table under ``root``; return these rows.
+
+    Lines that do not parse are appended to ``quarantine``, rows that cleaning drops to ``rejected`` with their reason.
+    The parsed rows are stored first, so all three come from one parse.
+    """
+    rows, quarantine = L.parse_lines(lines)
+    quarantine.write.mode("append").parquet(join_path(root, "quarantine"))
+    parsed = run_folder(spark, "parsed-landing")
+    rows.select(*S.RAW_COLUMNS).write.parquet(parsed)
+    stored = spark.read.schema(S.RAW_DETECTION).parquet(parsed)
+    clean = C.clean_detections(stored)
+    clean.write.mode("append").parquet(join_path(root, "clean"))
+    C.rejected_rows(stored).write.mode("append").parquet(join_path(root, "rejected"))
+    return clean

@@ -15,8 +15,10 @@ def write_partitioned(clean: DataFrame, path: str, source: str) -> None:
     Dynamic partition overwrite leaves every other (year, month) partition as
     it was; rows without a date go to the partition with both keys NULL.
     """
+    # One task per month, or several for a large one, so that not every task writes a file into every month.
     (
         clean.withColumn("source", F.lit(source))
+        .hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")
@@ -48,7 +50,7 @@ def merge_into(spark: SparkSession, path: str, feed_rows: DataFrame) -> int:
     number of rows inserted.
     """
     table = spark.read.parquet(path)
-    keys = FD.identity_keys(table).distinct()
+    keys = FD.identity_keys(FD.archive_matches(table, feed_rows)).distinct()
     source = feed_rows.select(*S.RAW_COLUMNS)
     inserts = (
         source.join(keys, FD.identity_match(), "left_anti")

@@ -14,7 +14,7 @@ Output layout under ``root``:
 - ``audit/``            cleaning audit, one row (Parquet)
 - ``reports/<name>.csv``  the seven exploratory reports
 - ``model/``            scored points (Parquet), stored model state
-- ``results/<name>.csv``  cluster summary, model metrics and scored points
+- ``results/<name>.csv``  cluster summary and model metrics
 - ``final/<name>.csv``    the ten published results
 - ``sample/sample.csv`` and ``sample/table`` the map sample
 - ``dashboard/<name>``  the five dashboard datasets (Parquet)
@@ -145,9 +145,8 @@ def export_exploratory_reports(clean: DataFrame, root: str, params: Parameters =
 def train_and_export_model(clean: DataFrame, root: str, params: Parameters = Parameters()) -> DataFrame:
     """Fit the risk model and write scored points, cluster summary and metrics.
 
-    Scored points are written in parallel as Parquet (and read back, which
-    cuts the lineage for everything downstream), and also published as a CSV
-    file with the summary and the metrics.
+    Scored points are written in parallel as Parquet and read back, which
+    cuts the lineage for everything downstream. Summary and metrics are CSV files.
     """
     spark = clean.sparkSession
     inputs = FE.model_input(clean)
@@ -159,7 +158,6 @@ def train_and_export_model(clean: DataFrame, root: str, params: Parameters = Par
     results = join_path(root, "results")
     write_report(RK.risk_profile(model.profile(spark), model.ranking(spark)), results, "risk_profile")
     write_report(RM.metrics_frame(spark, params.k, RM.silhouette_score(model, inputs)), results, "model_metrics")
-    write_report(points, results, "risk_points", large=True)
     return points
 
 
@@ -176,12 +174,20 @@ def _source_of(root: str, name: str) -> str:
 
 
 def publish_final(spark: SparkSession, root: str, names: list[str] = FINAL) -> DataFrame:
-    """Copy each exported result to ``final/<name>.csv``; a missing one is reported, not fatal."""
+    """Publish each result as ``final/<name>.csv``; a missing one is reported, not fatal.
+
+    Small reports are copied. The scored points are written straight to their final name.
+    """
     final = join_path(root, "final")
     published = []
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for name in names:
+        if name == "risk_points":
+            if path_exists(spark, join_path(root, "model", "points")):
+                write_report(stored_points(spark, root), final, name, large=True)
+                published.append(name)
+            continue
         source = _source_of(root, name)
         if not path_exists(spark, source):
             continue

@@ -36,11 +36,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach, and the
     library keeps all of its intermediate tables there. When the session has no
-    such setting (a local run), a private folder is created and registered as
-    the context's checkpoint folder, so later checkpoints land in it too.
+    such setting, a local run gets a private folder, registered as the context's
+    checkpoint folder, so later checkpoints land in it too; a cluster raises.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    if not root and (not sc.master.startswith("local") or sc.master.startswith("local-cluster")):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors reach")
     if not root:
         root = tempfile.mkdtemp(prefix="firelens-")
     if not sc.getCheckpointDir():
@@ -91,20 +93,24 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
 
 
 def publish_single_file(spark: SparkSession, folder: str, target: str, suffix: str = ".csv") -> None:
-    """Copy the one part file Spark wrote under ``folder`` to the file ``target``, replacing it.
+    """Rename the one part file Spark wrote under ``folder`` to the file ``target``, replacing it.
 
     Spark writes a folder of part files; a one-partition write has exactly one,
-    and this gives it a stable name. The copy goes through the Hadoop file
-    system API, so it works on any storage the cluster can reach.
+    and this gives it a stable name. Both must be on one storage; no data moves.
     """
     parts = [n for n in list_files(spark, folder, suffix) if n.startswith("part-")]
     if len(parts) != 1:
         raise FileNotFoundError(f"expected one part file under {folder}, found {len(parts)}")
-    jvm = spark.sparkContext._jvm
+    sc = spark.sparkContext
     src, fs = _fs(spark, join_path(folder, parts[0]))
-    dst = jvm.org.apache.hadoop.fs.Path(target)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, src, dst.getFileSystem(conf), dst, False, True, conf)
+    dst, _ = _fs(spark, target)
+    kind = sc._jvm.org.apache.hadoop.fs.Options.Rename
+    how = sc._gateway.new_array(kind, 1)
+    how[0] = kind.OVERWRITE
+    fs.mkdirs(dst.getParent())
+    sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration()).rename(
+        fs.makeQualified(src), fs.makeQualified(dst), how
+    )
 
 
 def list_dirs(spark: SparkSession, folder: str) -> list[str]:

@@ -1,7 +1,7 @@
 """Report files: one CSV file with a header per report, written and read back by name.
 
 Spark writes a folder of part files. A report is written as a single partition
-into a staging folder, and its one part file is then copied to
+into a staging folder, and its one part file is then renamed to
 ``<root>/<name>.csv``, replacing the previous file. Reports are aggregated
 results (a few to a few thousand rows), so the single write task is cheap;
 large results (scored points) are repartitioned to one partition right before
@@ -31,7 +31,12 @@ def write_report(df: DataFrame, root: str, name: str, large: bool = False) -> in
     staging = join_path(root, "_staging", name)
     one = df.repartition(1) if large else df.coalesce(1)
     seen = Observation(f"rows_{name}")
-    one.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", True).csv(staging)
+    (
+        one.observe(seen, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
+        .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)  # blanks are part of a text
+        .csv(staging)
+    )
     publish_single_file(spark, staging, report_path(root, name))
     return int(seen.get["rows"])
 

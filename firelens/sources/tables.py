@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,19 +31,24 @@ def read_detections(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "detections")
 
 
-def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "nrt_detections")
-
-
 def read_detections_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """Raw detections from CSV files with a header, bound by header name.
+    """Raw detections from CSV files with a header, bound by header name file by file.
 
+    Files with equal headers are read together, so the order of columns may differ between files.
     Every column is read as text and converted with ``try_cast``, so a stray
     ``oops`` in a numeric column becomes NULL (and the row is later dropped by
     cleaning) instead of failing the job; ``strict=True`` raises on it instead.
     Columns the header lacks are NULL; extra columns are ignored.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    named = F.col("value").contains("latitude") & F.col("value").contains("longitude")
+    headers = spark.read.text(path).where(named).select("value", F.col("_metadata.file_path").alias("file"))
+    groups = headers.groupBy("value").agg(F.collect_set("file").alias("files")).orderBy("value").collect()
+    frames = [_read_same_header(spark, row["files"], strict) for row in groups]
+    return functools.reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], S.RAW_DETECTION)
+
+
+def _read_same_header(spark: SparkSession, files: list[str], strict: bool) -> DataFrame:
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(files)
     present = set(raw.columns)
     cols = []
     for field in S.RAW_DETECTION.fields:

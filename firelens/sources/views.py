@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sql_over(df: DataFrame, query: str, view: str = "detections_clean") -> DataFrame:
+def sql_over(df: DataFrame, query: str, view: str = "clean_detections") -> DataFrame:
     """Register ``df`` as the temporary view ``view`` and run ``query`` against it.
 
     The query goes through the same optimizer as the DataFrame operators, so

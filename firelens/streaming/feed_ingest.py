@@ -1,16 +1,16 @@
 """Structured Streaming ingest of the near-real-time feed into a clean feed table.
 
-The feed arrives as Parquet files, one per delivery, read as a file stream
-with a declared schema. Each micro-batch is cleaned, reduced to the earliest
-received copy of each detection identity, and appended to the feed table
-after an anti-join against the identities already there. The table itself is
-the de-duplication state, which makes the batch function idempotent: if a
-micro-batch is replayed after a failure, the rows it already appended are
-found and skipped. Progress lives in the query's checkpoint folder, so a
-restarted query resumes at the first unprocessed file.
-
-Files are expected in delivery order (the file source takes them oldest
-first), so the first copy seen of a detection is also its earliest received.
+The feed arrives as Parquet files, read as a file stream with a declared
+schema. Each micro-batch is cleaned, reduced to the earliest received copy of
+each detection identity, and appended to the feed table unless the table
+already has a copy received as early. Deliveries may be processed in any
+order: a copy that was received earlier but processed later is appended too,
+and readers take the earliest received copy of each identity.
+
+The table itself is the de-duplication state, which makes the batch function
+idempotent: if a micro-batch is replayed after a failure, the rows it already
+appended are found and skipped. Progress lives in the query's checkpoint
+folder, so a restarted query resumes at the first unprocessed file.
 """
 
 from __future__ import annotations
@@ -35,20 +35,15 @@ FEED_TABLE = T.StructType(
 # every append is sorted by it, so a filter on days skips Parquet row groups by their statistics.
 PARTITION = "acq_day"
 STORED_TABLE = T.StructType([*FEED_TABLE.fields, T.StructField(PARTITION, T.DateType())])
-# Above this many distinct days in one micro-batch, the identity check reads the whole table.
-MAX_PRUNED_DAYS = 1000
 
 
-def feed_stream(
-    spark: SparkSession, folder: str, file_pattern: str | None = None, files_per_trigger: int | None = None
-) -> DataFrame:
-    """The feed files under ``folder`` as a stream with the declared feed schema."""
+def feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The feed at ``path``, one Parquet file, a folder of them or a pattern, as a stream with the declared feed schema."""
     reader = spark.readStream.schema(S.FEED_DETECTION)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # A file stream takes no single file, but a pattern that fits just one path finds files and folders alike.
+    return reader.parquet(path if any(c in path for c in "*?[{") else f"{path[:-1]}[{path[-1]}]")
 
 
 def table_stream(spark: SparkSession, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -62,12 +57,10 @@ def table_stream(spark: SparkSession, table: str, files_per_trigger: int | None
 class AppendNewDetections:
     """foreachBatch function: clean, keep the earliest copy per identity, append the new ones.
 
-    The identity check filters the table to the days present in the
-    micro-batch (and rows without a date). The filter is pushed into the
-    Parquet scan, and because every append is sorted by day, row groups of
-    other days are skipped by their statistics. Appends are not partitioned
-    into folders: late rows span many days, and a folder per day would turn
-    each micro-batch into many tiny files.
+    The identity check reads only the table's rows between the first and the
+    last day of the micro-batch (and rows without a date). The filter is pushed
+    into the Parquet scan, and appended files hold ranges of days, so files and
+    row groups of other days are skipped by their statistics.
     """
 
     def __init__(self, table: str):
@@ -81,19 +74,17 @@ class AppendNewDetections:
             .withColumn(PARTITION, timeparts.parse_date("acq_date"))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        new = earliest
         if _exists(spark, self.table):
+            first, last = earliest.agg(F.min(PARTITION), F.max(PARTITION)).first()
             table = spark.read.schema(STORED_TABLE).parquet(self.table)
-            days = [r[0] for r in earliest.select(PARTITION).distinct().limit(MAX_PRUNED_DAYS + 1).collect()]
-            if len(days) <= MAX_PRUNED_DAYS:
-                present = [d for d in days if d is not None]
-                table = table.filter(F.col(PARTITION).isin(present) | F.col(PARTITION).isNull())
-            known = FD.identity_keys(table).distinct()
-            earliest = earliest.join(known, FD.identity_match(), "left_anti")
-        # One file per micro-batch: a micro-batch is a few deliveries, and a single
-        # file keeps the table's files in arrival order for the streams that read it.
+            table = table.filter(F.col(PARTITION).between(F.lit(first), F.lit(last)) | F.col(PARTITION).isNull())
+            known = table.select(*[F.col(c).alias(f"k_{c}") for c in [*S.IDENTITY, "received_at", "batch_id"]])
+            as_early = F.struct("k_received_at", "k_batch_id") <= F.struct("received_at", "batch_id")
+            new = earliest.join(known, FD.identity_match() & as_early, "left_anti")
         (
-            earliest.select(*STORED_TABLE.fieldNames())
-            .coalesce(1)
+            new.select(*STORED_TABLE.fieldNames())
+            .repartitionByRange(PARTITION)
             .sortWithinPartitions(PARTITION)
             .write.mode("append")
             .parquet(self.table)
@@ -119,10 +110,10 @@ def read_feed_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, table: str) -> DataFrame:
-    """The stored feed table in raw form (delivery columns and the 15 raw columns)."""
+    """The feed table in raw form (delivery columns and the 15 raw columns), one row per identity."""
     if not _exists(spark, table):
         return spark.createDataFrame([], FEED_TABLE)
-    return spark.read.schema(STORED_TABLE).parquet(table).select(*FEED_TABLE.fieldNames())
+    return FD.earliest_per_identity(spark.read.schema(STORED_TABLE).parquet(table).select(*FEED_TABLE.fieldNames()))
 
 
 def run_feed_ingest(spark: SparkSession, source: DataFrame, table: str, checkpoint: str) -> DataFrame:

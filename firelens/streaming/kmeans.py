@@ -2,23 +2,25 @@
 move the centres towards them, forgetting old data geometrically.
 
 The model starts from the archive fit (scaler, centres, cluster sizes and mean
-FRP). Each micro-batch of the clean feed table is standardised with the
-archive scaler, assigned to the nearest current centre and labelled with the
-current tier of that centre (tiers are re-ranked by decayed mean FRP). Then,
-for every cluster with n new rows of z-sum Z and FRP sum R, with old weight w:
+FRP). New rows of the clean feed table are taken one day of arrival after the
+other. A day's rows are standardised with the archive scaler, assigned to the
+nearest current centre and labelled with the current tier of that centre (tiers
+are re-ranked by decayed mean FRP). Then, for every cluster with n new rows of
+z-sum Z and FRP sum R, with old weight w:
 
     w' = decay * w + n
     c' = (decay * w * c + Z) / w'
     frp' = decay * frp_sum + R
 
-Only k summary rows per batch reach the driver. The state after each epoch is
-stored as a small table under ``state/epoch=<id>``; a replayed epoch reads the
-state of the epoch before it and rewrites its own outputs, so replays give the
+Only k summary rows per day reach the driver. The state after each micro-batch
+is stored as a small table under ``state/epoch=<id>``; a replayed one reads the
+state of the one before it and rewrites its own outputs, so replays give the
 same result.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +60,7 @@ def tiers_of(state: list[tuple], tiers: tuple[str, ...] = TIERS) -> dict[int, st
 
 
 class StreamingRiskClusters:
-    """foreachBatch function applying one streaming k-means step per micro-batch."""
+    """foreachBatch function applying one streaming k-means step per day of arrival."""
 
     def __init__(self, model: RiskModel, root: str, decay: float = 0.9, tiers: tuple[str, ...] = TIERS):
         self.model = model
@@ -75,41 +77,45 @@ class StreamingRiskClusters:
         rows = spark.read.schema(STATE_SCHEMA).parquet(path).orderBy("cluster").collect()
         return [tuple(r) for r in rows]
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        state = self._state_before(spark, epoch_id)
-        centers = [list(s[3:]) for s in state]
-        labels = tiers_of(state, self.tiers)
-        rows = FD.clean_feed(batch).dropna(how="any", subset=S.MODEL_INPUT_COLUMNS)
-        assigned = K.nearest_center(self.model.standardize(rows), centers, K.Z_COLUMNS)
-        risk = None
-        for cluster, tier in labels.items():
-            cond = F.col("cluster") == F.lit(cluster)
-            risk = F.when(cond, F.lit(tier)) if risk is None else risk.when(cond, F.lit(tier))
-        labelled = assigned.withColumn("risk", risk).select(
-            "batch_id", "received_at", "latitude", "longitude", "brightness", "frp", "acq_date", "cluster", "risk"
-        )
-        labelled.write.mode("overwrite").parquet(join_path(self.root, "labels", f"epoch={epoch_id}"))
-        sums = {
-            r["cluster"]: r
-            for r in assigned.groupBy("cluster")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum("frp").alias("frp"),
-                *[F.sum(z).alias(z) for z in K.Z_COLUMNS],
-            )
-            .collect()
-        }
+    def _after(self, state: list[tuple], rows: DataFrame) -> list[tuple]:
+        """The state after one more day of rows."""
+        assigned = K.nearest_center(rows, [list(s[3:]) for s in state], K.Z_COLUMNS)
+        figures = [F.count(F.lit(1)).alias("n"), F.sum("frp").alias("frp"), *[F.sum(z).alias(z) for z in K.Z_COLUMNS]]
+        sums = {r["cluster"]: r for r in assigned.groupBy("cluster").agg(*figures).collect()}
         new_state = []
-        for s in state:
-            cluster, weight, frp_sum, center = s[0], s[1], s[2], list(s[3:])
+        for cluster, weight, frp_sum, *center in state:
             got = sums.get(cluster)
             n = float(got["n"]) if got else 0.0
             w = self.decay * weight + n
             if got and w > 0:
                 center = [(self.decay * weight * c + float(got[z])) / w for c, z in zip(center, K.Z_COLUMNS)]
             new_state.append((cluster, w, self.decay * frp_sum + (float(got["frp"]) if got else 0.0), *center))
-        spark.createDataFrame(new_state, STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        return new_state
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        state = self._state_before(spark, epoch_id)
+        complete = FD.clean_feed(batch).dropna(how="any", subset=S.MODEL_INPUT_COLUMNS)
+        rows = self.model.standardize(complete).withColumn("day", F.to_date("received_at")).persist(StorageLevel.MEMORY_AND_DISK)
+        states = []
+        for (day,) in rows.select("day").distinct().orderBy("day").collect():
+            tiers = tiers_of(state, self.tiers)
+            states.append((day, [list(s[3:]) for s in state], [s[0] for s in state], [tiers[s[0]] for s in state]))
+            state = self._after(state, rows.filter(F.col("day") == F.lit(day)))
+        days = spark.createDataFrame(states, "day date, centers array<array<double>>, clusters array<int>, tiers array<string>")
+        point = F.array(*K.Z_COLUMNS)
+        far = F.transform(
+            "centers",
+            lambda c: F.aggregate(F.zip_with(c, point, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, x: total + x),
+        )
+        labelled = rows.join(F.broadcast(days), "day").withColumn("far", far)  # one small row per day
+        nearest = F.array_position("far", F.array_min("far")).cast("int")
+        labelled.select(
+            "batch_id", "received_at", "latitude", "longitude", "brightness", "frp", "acq_date",
+            F.element_at("clusters", nearest).alias("cluster"), F.element_at("tiers", nearest).alias("risk"),
+        ).write.mode("overwrite").parquet(join_path(self.root, "labels", f"epoch={epoch_id}"))
+        rows.unpersist()
+        spark.createDataFrame(state, STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             join_path(self.root, "state", f"epoch={epoch_id}")
         )
 

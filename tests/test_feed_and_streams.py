@@ -119,15 +119,15 @@ def test_stream_ingest_stop_and_restart(spark, sf01, delivered, tmp_path):
 
     # Daily counts and alerts over the ingested table, compared with plain aggregation.
     daily_out = str(tmp_path / "daily")
-    MO.start_daily_counts(FI.table_stream(spark, table, files_per_trigger=3), daily_out, str(tmp_path / "ck_daily")).awaitTermination()
+    MO.start_daily_counts(FI.table_stream(spark, table, files_per_trigger=3), table, daily_out, str(tmp_path / "ck_daily")).awaitTermination()
     streamed = MO.read_daily_counts(spark, daily_out)
-    batch = MO.daily_result(MO.daily_state(FI.read_stored(spark, table)))
+    batch = MO.daily_counts(FD.clean_feed(FI.read_stored(spark, table)))
     ok, why = same_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()])
     assert ok, why
 
     alerts_out = str(tmp_path / "alerts")
-    MO.start_alerts(FI.table_stream(spark, table, files_per_trigger=2), alerts_out, str(tmp_path / "ck_alerts"), threshold=3).awaitTermination()
-    alerts = MO.read_alerts(spark, alerts_out, FI.read_stored(spark, table)).collect()
+    MO.start_alerts(FI.table_stream(spark, table, files_per_trigger=2), table, alerts_out, str(tmp_path / "ck_alerts"), threshold=3).awaitTermination()
+    alerts = MO.read_alerts(spark, alerts_out, FI.read_stored(spark, table), threshold=3).collect()
     rows = FD.clean_feed(FI.read_stored(spark, table)).filter(F.col("acq_date").isNotNull())
     pairs = defaultdict(list)
     for r in rows.select("acq_date", F.round("latitude", 1).alias("a"), F.round("longitude", 1).alias("b"), "received_at", "batch_id").collect():
@@ -144,7 +144,7 @@ def test_streaming_clusters_label_every_complete_row_repeatably(spark, sf001, tm
 
     model = fit_risk_model(jobs.model_input(spark, sf001))
     table = str(tmp_path / "feed_table")
-    FI.run_feed_ingest(spark, FI.feed_stream(spark, sf001, file_pattern="nrt_detections.parquet"), table, str(tmp_path / "ck"))
+    FI.run_feed_ingest(spark, FI.feed_stream(spark, f"{sf001}/nrt_detections.parquet"), table, str(tmp_path / "ck"))
     complete = FI.read_feed_table(spark, table).dropna(how="any", subset=S.MODEL_INPUT_COLUMNS).count()
     runs = []
     for i in range(2):

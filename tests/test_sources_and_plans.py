@@ -33,7 +33,7 @@ def test_raw_csv_binds_by_header_name(spark, tmp_path):
 
 def test_sql_over_view_matches_operator(spark, sf001):
     clean = jobs.clean_rows(spark, sf001)
-    by_sql = sql_over(clean, "SELECT year, count(*) AS detections FROM detections_clean GROUP BY year")
+    by_sql = sql_over(clean, "SELECT year, count(*) AS detections FROM clean_detections GROUP BY year")
     by_df = R.yearly_report(clean).select("year", "detections")
     ok, why = same_rows([tuple(r) for r in by_sql.collect()], [tuple(r) for r in by_df.collect()])
     assert ok, why
