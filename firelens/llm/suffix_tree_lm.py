@@ -1,6 +1,6 @@
 """Scores texts with a probabilistic suffix tree over their bytes.
 
-The tree holds contexts of up to six bytes. A longer context stays only if what follows it differs enough from
+The tree holds contexts of up to five bytes. A longer context stays only if what follows it differs enough from
 what follows its shorter form: the gain in likelihood must outweigh the cost of describing it. A context must also
 be common, so the tree has at most ``DEPTH / LEAST_SHARE`` contexts however large the corpus is. The next byte's
 distribution in a context is smoothed with that of the next shorter one, down to all 256 bytes.
@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firelens.llm.texts import LOWER, Words, column, count_keys, find_words, hash_words, id_share, map_batches, text_bytes
+from firelens.llm.texts import LOWER, Words, column, count_keys, find_words, hash_words, id_share, map_batches, store, text_bytes
 from firelens.session import run_folder, table_path
 
 #: Bytes in the longest context.
-DEPTH = 6
+DEPTH = 5
 #: Share of all places at which a context must occur.
 LEAST_SHARE = 1e-5
 #: Share of all tokens from which a word's count is sent to every task; there are at most 1 / share such words.
@@ -102,14 +102,21 @@ class SuffixTree(NamedTuple):
         return np.add.reduceat(each, starts[:-1])
 
 
-def build_tree(contexts: list[tuple[int, int, list[tuple[int, int]]]]) -> SuffixTree:
-    """Test and smooth contexts, given as length, bytes and counts of next bytes, and build the automaton."""
-    counts = {(length, value): np.zeros(256) for length, value, _ in contexts}
-    for length, value, follow in contexts:
-        for byte, n in follow:
-            counts[length, value][byte] = n
-    total = counts[0, 0].sum() if (0, 0) in counts else 0
-    shares = {(0, 0): (counts.setdefault((0, 0), np.zeros(256)) + 1) / (total + 256)}
+def build_tree(length: np.ndarray, value: np.ndarray, byte: np.ndarray, n: np.ndarray) -> SuffixTree:
+    """Test and smooth contexts and build the automaton.
+
+    Each entry says how often a byte follows a context of some length; the context's bytes are one number.
+    """
+    top = np.bincount(byte[length == 0], n[length == 0], minlength=256)
+    seen = np.flatnonzero(top)[:255]
+    classes = np.zeros(256, np.uint8)  # all bytes not seen are alike
+    classes[seen] = np.arange(1, len(seen) + 1)
+    names, rows = np.unique(np.stack([length, value]).T.reshape(-1, 2), axis=0, return_inverse=True)
+    counts = np.zeros((len(names), len(seen) + 1), np.float32)
+    counts[rows.ravel(), classes[byte]] = n
+    counts = dict(zip(map(tuple, names.tolist()), counts))
+    total = top.sum()
+    shares = {(0, 0): (np.append(0, top[seen]) + 1) / (total + 256)}  # of one byte of each class
 
     def shorter(context: tuple[int, int]) -> tuple[int, int]:
         return context[0] - 1, context[1] & (1 << 8 * (context[0] - 1)) - 1
@@ -120,9 +127,9 @@ def build_tree(contexts: list[tuple[int, int, list[tuple[int, int]]]]) -> Suffix
             continue
         own, base = counts[context], shares[shorter(context)]
         size, kinds = own.sum(), np.count_nonzero(own)
-        shares[context] = (own + kinds * base) / (size + kinds)
-        seen = own > 0
-        if (own[seen] * np.log(own[seen] / size / base[seen])).sum() > kinds * np.log(total) / 2:
+        shares[context] = ((own + kinds * base) / (size + kinds)).astype(np.float32)
+        known = own > 0
+        if (own[known] * np.log(own[known] / size / base[known])).sum() > 2 * kinds:
             while context not in kept:  # the way down to it stays too
                 kept.add(context)
                 context = shorter(context)
@@ -130,12 +137,8 @@ def build_tree(contexts: list[tuple[int, int, list[tuple[int, int]]]]) -> Suffix
     states = {(length - i, value >> 8 * i) for length, value in kept for i in range(length + 1)}
     order = sorted(states)
     number = {state: i for i, state in enumerate(order)}
-    classes = np.zeros(256, np.uint8)
-    seen = np.flatnonzero(counts[0, 0])[:255]
-    classes[seen] = np.arange(1, len(seen) + 1)
-    example = np.concatenate([[int(np.argmin(counts[0, 0]))], seen]).astype(int)  # a byte of each class
-    next_state = np.zeros((len(order), len(example)), np.int32)
-    scores = np.zeros((len(order), len(example)), np.float32)
+    next_state = np.zeros((len(order), len(seen) + 1), np.int32)
+    scores = np.zeros((len(order), len(seen) + 1), np.float32)
     for i, state in enumerate(order):
         if i:
             less = shorter(state)
@@ -143,9 +146,9 @@ def build_tree(contexts: list[tuple[int, int, list[tuple[int, int]]]]) -> Suffix
                 less = shorter(less)
             next_state[i], scores[i] = next_state[number[less]], scores[number[less]]
         if state in kept:
-            scores[i] = np.log10(shares[state][example])
+            scores[i] = np.log10(shares[state])
         if state[0] < DEPTH:
-            for c, byte in enumerate(example.tolist()):
+            for c, byte in enumerate(seen.tolist(), 1):
                 if (longer := number.get((state[0] + 1, state[1] << 8 | byte))) is not None:
                     next_state[i, c] = longer
     return SuffixTree(classes, next_state, scores)
@@ -160,9 +163,11 @@ def learn_tree(documents: DataFrame) -> SuffixTree:
         .groupBy("length", "value", "byte")
         .agg(F.sum("n").alias("n"))
     )
-    contexts = follow.groupBy("length", "value").agg(F.sum("n").alias("size"), F.collect_list(F.struct("byte", "n")).alias("follow"))
-    size = F.broadcast(follow.where("length = 0").agg((F.sum("n") * LEAST_SHARE).alias("least")))
-    return build_tree([tuple(row) for row in contexts.join(size, F.col("size") >= F.col("least")).select("length", "value", "follow").collect()])
+    follow = store(follow, run_folder(documents.sparkSession, "contexts"))
+    places = follow.where("length = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = follow.groupBy("length", "value").agg(F.sum("n").alias("size")).where(F.col("size") >= places * LEAST_SHARE)
+    rows = follow.join(common, ["length", "value"]).select("length", "value", "byte", "n").toArrow()
+    return build_tree(*(rows[name].to_numpy() for name in ("length", "value", "byte", "n")))
 
 
 def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -175,15 +180,14 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "lm")
     training = training.select(F.col("text").cast("string"))
-    count_keys(training, _word_keys).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
+    words = store(count_keys(training, _word_keys), f"{folder}/words")
     ends = training.count()
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, kinds = tokens + ends, kinds + (ends > 0)
     least = max(1, tokens * FREQUENT_SHARE)
-    frequent = words.where(F.col("n") >= least).toPandas().sort_values("key")
+    frequent = words.where(F.col("n") >= least).sort("key").toArrow()
     shared = spark.sparkContext.broadcast(
-        (learn_tree(training), frequent["key"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy(np.float64) + 1))
+        (learn_tree(training), frequent["key"].to_numpy(), np.log10(frequent["n"].to_numpy() + 1.0))
     )
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -209,8 +213,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, n_tokens long, n_frequent long, gain double, rest array<long>, score double"
-    map_batches(texts, score, schema).write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
+    scored = store(map_batches(texts, score, schema), f"{folder}/scored")
     rare = scored.select("doc_id", F.explode("rest").alias("key")).join(words.where(F.col("n") < least), "key")
     rare = rare.groupBy("doc_id").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_gain"))
     n_rare, rare_gain = F.coalesce("n_rare", F.lit(0)), F.coalesce("rare_gain", F.lit(0.0))
