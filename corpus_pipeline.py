@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firelens.llm import byte_bpe, decontamination, language_id, ngram_join, secret_scan
+from firelens.llm.texts import store
 from firelens.session import run_folder, table_path
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
     """Rows written once and read again; Spark then knows their size and sends small tables to every task."""
-    path = run_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    return store(rows, run_folder(rows.sparkSession, name))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ from firelens.session import table_path
 
 #: How text is split before merging: contractions, words, numbers, other marks and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words that a worker remembers before it forgets those not in use.
-REMEMBERED = 250_000
+#: Words that a worker remembers at most, besides those of the batch at work.
+REMEMBERED = 500_000
 #: Pieces up to this many bytes are merged side by side, so many at a time.
 SHORT = 64
 SIDE_BY_SIDE = 16_384

@@ -97,7 +97,7 @@ def _add_up(entries: DataFrame, vectors: DataFrame, over: str, to: str) -> DataF
 
 def _matrix(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Keys and vectors of a table, at most one per passage or term of a block."""
-    rows = vectors.toPandas().sort_values("key")
+    rows = vectors.toArrow().to_pandas().sort_values("key")
     return rows["key"].to_numpy(np.int64), np.array([np.frombuffer(v) for v in rows["vector"]]).reshape(len(rows), -1)
 
 
@@ -204,7 +204,7 @@ def prepare_block(passages: DataFrame, documents: DataFrame, n_documents: int) -
         known = terms[at] == hashes.view(np.int64)
         return terms[np.unique(text[known] * len(terms) + at[known]) % len(terms)].view(np.uint64)
 
-    counts = count_keys(documents.select(F.col("text").cast("string")), terms_of).toPandas()
+    counts = count_keys(documents.select(F.col("text").cast("string")), terms_of).toArrow().to_pandas()
     frequency = np.zeros(len(terms))
     frequency[np.searchsorted(terms, counts["key"])] = counts["n"]
     weights = np.log((n_documents + 1) / (frequency + 0.5))

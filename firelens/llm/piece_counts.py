@@ -21,7 +21,7 @@ from firelens.session import table_path
 
 #: The mark that a word's first piece starts with.
 WORD_START = "▁"
-#: Words that a worker remembers at most before it starts afresh.
+#: Words that a worker remembers at most, besides those of the batch at work.
 REMEMBERED = 500_000
 
 
@@ -39,12 +39,11 @@ class PieceCounter:
         self.pieces = sorted(set(pieces) - {""})
         self._build()
 
-    def __getstate__(self) -> list[str]:
-        return self.pieces
+    def __getstate__(self) -> tuple[list[str]]:
+        return (self.pieces,)
 
-    def __setstate__(self, pieces: list[str]) -> None:
-        self.pieces = pieces
-        self._build()
+    def __setstate__(self, state: tuple[list[str]]) -> None:
+        self.__init__(*state)
 
     def _build(self) -> None:
         costs = {c: len(c.encode("utf-8", "replace")) for piece in self.pieces for c in piece} | dict.fromkeys(self.pieces, 1)

@@ -26,7 +26,7 @@ SPANS = "array<struct<kind: string, start: long, end: long>>"
 SAMPLE_TEXTS = 1000
 #: Words on each side of a word worth learning from.
 CONTEXT = 8
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
@@ -187,11 +187,11 @@ class SecretFinder:
         self.field = field
         self._shapes = Remembered(REMEMBERED)
 
-    def __getstate__(self) -> Field | None:
-        return self.field
+    def __getstate__(self) -> tuple[Field | None]:
+        return (self.field,)
 
-    def __setstate__(self, field: Field | None) -> None:
-        self.__init__(field)
+    def __setstate__(self, state: tuple[Field | None]) -> None:
+        self.__init__(*state)
 
     def _tagged(self, texts: pa.Array) -> dict[int, np.ndarray]:
         """The tags of every text that has some inside a secret."""

@@ -265,19 +265,21 @@ def join_parts(values: pa.Array, codes: np.ndarray, first: np.ndarray) -> pa.Bin
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(offsets), data]).cast(pa.binary())
 
 
-class Remembered(dict):
-    """Values worked out for words, kept between batches; when too many, only those of the latest words stay."""
+class Remembered:
+    """Values worked out for words, kept between batches; when too many, those not used for the longest time go."""
 
     def __init__(self, limit: int):
-        super().__init__()
         self.limit = limit
+        self.recent: dict = {}
+        self.older: dict = {}
 
     def look_up(self, words: list[str], work_out: Callable[[list[str]], Iterable]) -> list:
-        """The value of each word; ``work_out`` gives those of words not seen before."""
-        if len(self) > self.limit:
-            latest = {word: self[word] for word in words if word in self}
-            self.clear()
-            self.update(latest)
-        new = [word for word in words if word not in self]
-        self.update(zip(new, work_out(new)))
-        return [*map(self.__getitem__, words)]
+        """The value of each word; ``work_out`` gives those of words not known."""
+        if len(self.recent) > self.limit // 2:
+            self.recent, self.older = {}, self.recent
+        recent, older = self.recent, self.older
+        missing = [word for word in words if word not in recent]
+        recent.update((word, older[word]) for word in missing if word in older)
+        new = [word for word in missing if word not in older]
+        recent.update(zip(new, work_out(new)))
+        return [*map(recent.__getitem__, words)]
