@@ -56,11 +56,6 @@ def risk_ranking(profile: DataFrame, tiers: tuple[str, ...] = TIERS) -> DataFram
     return ranked.withColumn("risk", F.element_at(names, F.least(F.col("tier_rank"), F.lit(len(tiers)))))
 
 
-def label_risk(assigned: DataFrame, ranking: DataFrame) -> DataFrame:
-    """Add each row's risk tier from the (k-row) ranking."""
-    return assigned.join(F.broadcast(ranking.select("cluster", "risk")), "cluster", "left")
-
-
 def scored_points(labelled: DataFrame) -> DataFrame:
     """The exported projection of scored detections."""
     return labelled.select(*S.SCORED_POINT_COLUMNS)
