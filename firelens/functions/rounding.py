@@ -17,6 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SCALE_DIGITS = 8
+# Endings of the columns that ``mean_parts`` adds; sums of them make the mean of several groups together.
+MEAN_PARTS = ("sum", "huge", "n")
 
 
 def _as_col(c: str | Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firelens.functions import codes, grid
-from firelens.functions.rounding import mean_parts, mean_value, rounded
+from firelens.functions.rounding import MEAN_PARTS, mean_parts, mean_value, rounded
 
 def _count():
     return F.count(F.lit(1)).alias("detections")
@@ -293,7 +293,7 @@ def exploratory_from_groups(groups: DataFrame, n_days: int = 10, n_cells: int =
         F.coalesce(F.sum("detections"), F.lit(0)).cast("long").alias("detections"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
-        *[F.sum(c).alias(c) for c in ("avg_brightness__sum", "avg_brightness__n", "avg_frp__sum", "avg_frp__n")],
+        *[F.sum(f"{mean}__{part}").alias(f"{mean}__{part}") for mean in ("avg_brightness", "avg_frp") for part in MEAN_PARTS],
         F.max("max_frp").alias("max_frp"),
     ).select(
         "detections", "first_date", "last_date",
