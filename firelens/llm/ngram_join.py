@@ -15,7 +15,7 @@ many near copies never has all its pairs compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firelens.llm.components import connected_components
-from firelens.llm.texts import LOWER, column, find_words, hash_shingles, hash_words, map_batches, small_batches, text_bytes
+from firelens.llm.texts import LOWER, column, find_words, hash_shingles, hash_words, map_batches, mix, shuffle_cleanup, small_batches, store, text_bytes
 from firelens.session import run_folder, ship_package, table_path
 
 #: Words in a shingle.
 SHINGLE = 5
 #: Sets a and b link when 7 * overlap >= 3 * (a + b), which is a Jaccard similarity of at least 3 / 4.
 OVERLAP, LENGTHS = 7, 3
-#: Counters of the frequency sketch, as a power of two. More only make the order better, never the result.
-SKETCH_BITS = 22
+#: Counters of the frequency sketch, as a power of two, each of one byte and with this greatest value. More of them
+#: only make the order better and leave fewer candidates; they never change the result.
+SKETCH_BITS = 24
+MOST = 255
 _SKETCH_ROWS = 64
 #: Sets in one prefix tree, and sets compared with it together.
 TREE_SETS = 1000
@@ -57,17 +59,17 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def count_in_sketch(rows: DataFrame, hashes_of) -> np.ndarray:
-    """How many hashes fall into each of a fixed number of slots, over all rows.
+    """How many hashes fall into each of a fixed number of slots, over all rows, up to ``MOST``.
 
     Each task counts its own rows, and Spark adds the counts up; the result always has the same size.
     """
     ship_package(rows.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SKETCH_BITS, np.uint32)
+        total = np.zeros(1 << SKETCH_BITS, np.uint8)
         for batch in (part for whole in batches for part in small_batches(whole)):
             slots, counts = np.unique(_slots(hashes_of(batch)), return_counts=True)
-            total[slots] += np.minimum(counts, np.iinfo(np.uint32).max - total[slots]).astype(np.uint32)
+            total[slots] = np.minimum(counts + total[slots], MOST)
         parts = [part.tobytes() for part in np.split(total, _SKETCH_ROWS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(_SKETCH_ROWS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
 
@@ -76,14 +78,30 @@ def count_in_sketch(rows: DataFrame, hashes_of) -> np.ndarray:
         for batch in parts:
             part = column(batch, "part")[0].as_py()
             for counts in column(batch, "counts"):
-                total = total + np.frombuffer(counts.as_py(), np.uint32).astype(np.uint64)
-        counts = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32).tobytes()
+                total = np.minimum(total + np.frombuffer(counts.as_py(), np.uint8).astype(np.int64), MOST)
+        counts = np.asarray(total, np.uint8).tobytes()
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([counts], pa.binary())], ["part", "counts"])
 
     schema = "part int, counts binary"
     parts = rows.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema)
-    found = {part: np.frombuffer(counts, np.uint32) for part, counts in parts.collect()}
-    return np.concatenate([found[i] for i in range(_SKETCH_ROWS)]) if found else np.zeros(1 << SKETCH_BITS, np.uint32)
+    with shuffle_cleanup(rows.sparkSession):
+        found = {part: np.frombuffer(counts, np.uint8) for part, counts in parts.collect()}
+    return np.concatenate([found[i] for i in range(_SKETCH_ROWS)]) if found else np.zeros(1 << SKETCH_BITS, np.uint8)
+
+
+def in_sketch(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for numbers that may be in the only column of ``keys``: never wrong for one that is, rarely for others.
+
+    It spares Spark from moving rows that a join would drop; what it sends to every task always has the same size.
+    """
+    counts = count_in_sketch(keys, lambda batch: batch.column(0).to_numpy().view(np.uint64))
+    bits = keys.sparkSession.sparkContext.broadcast(np.packbits(counts > 0))
+
+    def test(numbers: np.ndarray) -> np.ndarray:
+        slots = _slots(numbers.view(np.uint64))
+        return (bits.value[slots >> 3] >> (7 - slots % 8).astype(np.uint8) & 1).astype(bool)
+
+    return test
 
 
 def in_global_order(shingles: np.ndarray, frequency: np.ndarray) -> np.ndarray:
@@ -97,6 +115,18 @@ def rare_part(shingles: np.ndarray) -> np.ndarray:
     return shingles[least - 1 :]
 
 
+def meeting_places(shingles: np.ndarray) -> np.ndarray:
+    """Numbers of which two sets share one if they link: a rare shingle together with a class of set sizes.
+
+    Linked sets differ in size by a factor of at most 4 / 3. Classes are a little more than twice as wide and come in
+    two rows, one shifted by half a class, so both sizes are in one class of either row. Sets of other sizes do not meet.
+    """
+    size = np.log(len(shingles)) / np.log(1.8)
+    rare = rare_part(shingles)
+    classes = np.array([2 * np.floor(size), 2 * np.floor(size + 0.5) + 1]).astype(np.uint64) + np.uint64(1)
+    return mix(rare[None, :] + classes[:, None] * np.uint64(0x9E3779B97F4A7C15)).ravel()
+
+
 class PrefixTree:
     """Ordered sets as a prefix tree in flat form: sorted lists, and how long a path each shares with the one before."""
 
@@ -135,10 +165,10 @@ def compare_groups(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between the sets of each group that are stored in a tree and those compared with it.
 
     ``groups`` has ``group``, ``set`` and ``stored``, with a bounded number of rows per group; ``sets`` has ``set``
-    and ``shingles``. Spark deals out many groups to a task together.
+    and ``shingles``, perhaps more than once. Spark deals out many groups to a task together.
     """
     tasks = max(64, groups.count() // 500)
-    rows = groups.join(sets, "set").withColumn("task", F.expr(f"pmod(xxhash64(group), {tasks})"))
+    rows = groups.join(sets.dropDuplicates(["set"]), "set").withColumn("task", F.expr(f"pmod(xxhash64(group), {tasks})"))
 
     def compare(table: pa.Table) -> pa.Table:
         keys, groups_, stored = (table[name].to_numpy() for name in ("set", "group", "stored"))
@@ -168,8 +198,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return store(rows, f"{folder}/{name}")
 
     def name_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(column(batch, "text"))
@@ -185,7 +214,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         return {set_key(s): in_global_order(s, frequency.value) for s in shingle_sets(column(batch, "text")) if len(s)}
 
     def rare_shingles(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        sets = {key: rare_part(s) for key, s in distinct_sets(batch).items()}
+        sets = {key: meeting_places(s) for key, s in distinct_sets(batch).items()}
         if not sets:
             return None
         keys = np.repeat(np.array([*sets], np.int64), [*map(len, sets.values())])
@@ -193,25 +222,27 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     rare = map_batches(texts.select("text"), rare_shingles, "shingle long, set long")
     firsts = rare.groupBy("shingle").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last")
-    meetings = stored(rare.join(firsts.select("shingle", "first"), "shingle"), "meetings")
+    firsts = stored(firsts.select("shingle", "first"), "firsts")
+    is_shared = in_sketch(firsts.select("shingle"))
 
-    wanted = meetings.select("set").distinct()
-    maybe = spark.sparkContext.broadcast(
-        np.packbits(count_in_sketch(wanted, lambda batch: column(batch, "set").to_numpy().view(np.uint64)) > 0)
-    )
+    def shared_shingles(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        found = rare_shingles(batch)
+        return found and found.filter(pa.array(is_shared(column(found, "shingle").to_numpy())))
+
+    shared = map_batches(texts.select("text"), shared_shingles, "shingle long, set long")
+    meetings = stored(shared.join(firsts, "shingle"), "meetings")
+    wanted = stored(meetings.select("set").distinct(), "wanted")
+    is_wanted = in_sketch(wanted)
 
     def wanted_sets(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         sets = distinct_sets(batch)
-        slots = _slots(np.array([*sets], np.int64).view(np.uint64))
-        flags = maybe.value[slots >> 3] >> (7 - slots % 8).astype(np.uint8) & 1
-        sets = {key: s for (key, s), flag in zip(sets.items(), flags) if flag}
+        sets = {key: s for (key, s), flag in zip(sets.items(), is_wanted(np.array([*sets], np.int64))) if flag}
         if not sets:
             return None
         data = pa.array([s.tobytes() for s in sets.values()], pa.binary())
         return pa.RecordBatch.from_arrays([pa.array([*sets], pa.int64()), data], ["set", "shingles"])
 
-    found = map_batches(texts.select("text"), wanted_sets, "set long, shingles binary")
-    sets = stored(found.join(wanted, "set", "left_semi").groupBy("set").agg(F.first("shingles").alias("shingles")), "sets")
+    sets = stored(map_batches(texts.select("text"), wanted_sets, "set long, shingles binary"), "sets")
 
     # First round: every set with the first set that shares a rare shingle, in trees of bounded size.
     pairs = meetings.where("set <> first").select("first", "set").distinct()

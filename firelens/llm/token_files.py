@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
-from firelens.llm.texts import Remembered, column, cut_words, join_parts, map_batches, small_batches, text_bytes
+from firelens.llm.texts import Remembered, column, cut_words, join_parts, map_batches, small_batches, store, text_bytes
 from firelens.session import run_folder, ship_package, table_path
 
 #: Ids per word by selector, and the bits each of them has. Selector 0 is the escape.
@@ -29,10 +29,12 @@ COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([64, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 ESCAPE = 0
 BLOCK_IDS = 1024
-#: Words that a worker remembers before it forgets those not in use.
-REMEMBERED = 250_000
+#: Words that a worker remembers at most, besides those of the batch at work.
+REMEMBERED = 500_000
 #: Words that the tokenizer gets at once; what it returns for each takes far more room than the ids.
 WORDS_AT_ONCE = 4096
+#: A digit stands between words that are encoded together.
+MARK = "0"
 #: The id that ends every document.
 END_ID = 1
 
@@ -135,12 +137,29 @@ class WordTokenizer:
     def _build(self) -> None:
         self._tokenizer = Tokenizer.from_str(self._content)
         self._tokenizer.encode_special_tokens = True
+        marks = self._encode([MARK])[0].ids
+        self._mark = marks[0] if len(marks) == 1 else -1
         self._words = Remembered(REMEMBERED)
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            for encoded in self._tokenizer.encode_batch_fast(words[at : at + WORDS_AT_ONCE], add_special_tokens=False):
-                yield np.array(encoded.ids, "<u4").tobytes()
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Words go to the tokenizer together, parted by a mark that none of them holds."""
+        found = {}
+        together = [word for word in words if MARK not in word]
+        for at in range(0, len(together), WORDS_AT_ONCE):
+            some = together[at : at + WORDS_AT_ONCE]
+            ids = np.array(self._encode([f" {MARK} ".join(some)])[0].ids, "<u4")
+            cuts = np.flatnonzero(ids == self._mark)
+            if len(cuts) == len(some) - 1:  # else one word's ids have the mark's after all
+                data, ends = ids.tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
+                found.update((word, data[start:end]) for word, start, end in zip(some, [0, *(4 * cuts + 4).tolist()], ends))
+        alone = [word for word in words if word not in found]
+        for at in range(0, len(alone), WORDS_AT_ONCE):
+            some = alone[at : at + WORDS_AT_ONCE]
+            found.update((word, np.array(encoded.ids, "<u4").tobytes()) for word, encoded in zip(some, self._encode(some)))
+        return [*map(found.__getitem__, words)]
+
+    def _encode(self, texts: list[str]) -> list[Encoding]:
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty text."""
@@ -176,7 +195,7 @@ def write_token_file(documents: DataFrame, tokenizer_file: str, path: str) -> No
             start += len(ids)
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(code, TOKEN_FILE).write.parquet(path)
+    store(rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(code, TOKEN_FILE), path)
 
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
