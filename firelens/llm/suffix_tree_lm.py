@@ -1,18 +1,20 @@
 """Scores texts with a probabilistic suffix tree over their bytes.
 
-The tree holds contexts of up to five bytes. A longer context stays only if what follows it differs enough from
-what follows its shorter form: the gain in likelihood must outweigh the cost of describing it. A context must also
-be common, so the tree has at most ``DEPTH / LEAST_SHARE`` contexts however large the corpus is. The next byte's
-distribution in a context is smoothed with that of the next shorter one, down to all 256 bytes.
+The tree holds contexts of up to six bytes. A longer context stays only if it occurs often enough to tell and what
+follows it differs enough from what follows its shorter form: the gain in likelihood must outweigh the cost of
+describing it. So the tree grows with the corpus. The next byte's distribution in a context is smoothed with that of
+the next shorter one, down to all 256 bytes.
 
-For scoring, the tree becomes an automaton whose state is always the longest known end of the text so far. Many
-stretches of text run through it side by side.
+Contexts with the same last two bytes form a subtree, which one Spark task tests and smooths. Subtrees are put together
+to blocks, and texts are scored in one pass for each block, so neither the driver nor a task ever holds the whole tree.
 
 A text is read as its words with A-Z in lower case, one space between two words and a line feed at the end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,15 +26,16 @@ from firelens.llm.texts import LOWER, Words, column, count_keys, find_words, has
 from firelens.session import run_folder, table_path
 
 #: Bytes in the longest context.
-DEPTH = 5
-#: Share of all places at which a context must occur.
-LEAST_SHARE = 1e-5
+DEPTH = 6
+#: Times that a context of two bytes or more must occur.
+LEAST_COUNT = 8
+#: Rows of the tree that are sent to every task for one pass over the texts. A larger subtree has a pass of its own.
+BLOCK_ROWS = 4_000_000
 #: Share of all tokens from which a word's count is sent to every task; there are at most 1 / share such words.
 FREQUENT_SHARE = 2e-6
-#: Stretches of text that are scored side by side.
-LANES = 4096
 
 _SPACE, _END = 32, 10
+_INNER = 8 * (DEPTH - 2)  # bits of a context without its last two bytes
 
 
 def byte_stream(raw: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -68,106 +71,161 @@ def _word_keys(batch: pa.RecordBatch) -> np.ndarray:
     return hash_words(*_read(batch))
 
 
-def _byte_runs(batch: pa.RecordBatch) -> np.ndarray:
-    """Every byte with the ``DEPTH`` bytes before it, as one number; the byte itself is the lowest."""
-    stream, starts = byte_stream(*_read(batch))
-    runs = np.zeros(max(0, len(stream) - DEPTH), np.uint64)
-    for back in range(DEPTH + 1):
-        runs |= stream[DEPTH - back : len(stream) - back].astype(np.uint64) << np.uint64(8 * back)
+def _runs(stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Every byte of the texts with the ``DEPTH`` bytes before it, as one number.
+
+    The byte itself is the lowest, the one just before it the highest, so contexts with the same end stand together.
+    """
+    runs = stream[DEPTH:].astype(np.int64)
+    for back in range(1, DEPTH + 1):
+        runs |= stream[DEPTH - back : len(stream) - back].astype(np.int64) << 8 * (DEPTH + 1 - back)
     return runs[_text_places(starts)[DEPTH:]]
 
 
+def _byte_runs(batch: pa.RecordBatch) -> np.ndarray:
+    return _runs(*byte_stream(*_read(batch))).view(np.uint64)
+
+
 class SuffixTree(NamedTuple):
-    """The automaton: for each state and class of bytes the next state and the log10 probability of such a byte."""
+    """The subtrees for some pairs of last bytes, and what follows every single byte.
+
+    A row of a subtree holds from its key up to the next one. Keys are made of the pair, a slot and the bytes before the
+    pair. Slot 0 has the log10 weight that the longest known context leaves to the single byte's distribution. Slot
+    1 + b has the log10 probability of byte b in the longest context that it was seen in, less that context's weight.
+    """
+
+    single: np.ndarray
+    pairs: tuple[int, int]  # the first pair, and the one after the last
+    keys: np.ndarray
+    values: np.ndarray
+
+    def log_shares(self, runs: np.ndarray) -> np.ndarray:
+        """The log10 probability of each run's last byte after the bytes before it."""
+        pair, byte, inner = runs >> 8 * (DEPTH - 1), runs & 255, runs >> 8 & (1 << _INNER) - 1
 
-    classes: np.ndarray
-    next_state: np.ndarray
-    scores: np.ndarray
+        def look_up(slot: np.ndarray | int, default: np.ndarray | int) -> np.ndarray | int:
+            if not len(self.keys):
+                return default
+            key = (pair << 9 | slot) << _INNER | inner
+            at = np.maximum(np.searchsorted(self.keys, key, "right") - 1, 0)
+            return np.where(self.keys[at] >> _INNER == key >> _INNER, self.values[at], default)
+
+        return look_up(byte + 1, self.single[pair >> 8, byte]) + look_up(0, 0)
 
     def score(self, stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text of a stream."""
-        length = -(-len(stream) // LANES)
-        padded = np.full(DEPTH + LANES * length, self.classes[_END], np.uint8)
-        padded[DEPTH : DEPTH + len(stream)] = self.classes[stream]
-        lanes = np.lib.stride_tricks.sliding_window_view(padded, DEPTH + length)[::length].T.copy()
-        width, next_state, scores = self.scores.shape[1], self.next_state.ravel(), self.scores.ravel()
-        found = np.empty((length, LANES), np.float32)
-        state = np.zeros(LANES, np.int64)
-        for i, now in enumerate(lanes):  # the first steps only find each lane's state
-            place = state * width + now
-            if i >= DEPTH:
-                found[i - DEPTH] = scores[place]
-            state = next_state[place]
-        each = np.where(_text_places(starts), found.T.ravel()[: len(stream)], 0).astype(np.float64)
-        return np.add.reduceat(each, starts[:-1])
-
-
-def build_tree(length: np.ndarray, value: np.ndarray, byte: np.ndarray, n: np.ndarray) -> SuffixTree:
-    """Test and smooth contexts and build the automaton.
-
-    Each entry says how often a byte follows a context of some length; the context's bytes are one number.
+        """For each text of a stream, the log10 probability of all its bytes that follow one of the pairs."""
+        runs = _runs(stream, starts)
+        pair = runs >> 8 * (DEPTH - 1)
+        mine = (pair >= self.pairs[0]) & (pair < self.pairs[1])
+        distinct, codes = np.unique(runs[mine], return_inverse=True)
+        each = np.zeros(len(runs))
+        each[mine] = self.log_shares(distinct)[codes]
+        return np.add.reduceat(each, starts[:-1] - DEPTH * np.arange(len(starts) - 1))
+
+
+class _Level(NamedTuple):
+    """Contexts of one length in a subtree, and the bytes that follow them."""
+
+    contexts: np.ndarray
+    weights: np.ndarray  # log10 of what is left to the single byte's distribution
+    kept: np.ndarray
+    entries: np.ndarray  # context and next byte as one number
+    owners: np.ndarray  # index of each entry's context
+    shares: np.ndarray
+
+
+def build_subtree(runs: np.ndarray, n: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Test and smooth the contexts that end in one pair of bytes: keys and values as ``SuffixTree`` has them.
+
+    ``n`` says how often each run occurs, ``single`` what share each byte has after the last byte alone.
     """
-    top = np.bincount(byte[length == 0], n[length == 0], minlength=256)
-    seen = np.flatnonzero(top)[:255]
-    classes = np.zeros(256, np.uint8)  # all bytes not seen are alike
-    classes[seen] = np.arange(1, len(seen) + 1)
-    names, rows = np.unique(np.stack([length, value]).T.reshape(-1, 2), axis=0, return_inverse=True)
-    counts = np.zeros((len(names), len(seen) + 1), np.float32)
-    counts[rows.ravel(), classes[byte]] = n
-    counts = dict(zip(map(tuple, names.tolist()), counts))
-    total = top.sum()
-    shares = {(0, 0): (np.append(0, top[seen]) + 1) / (total + 256)}  # of one byte of each class
-
-    def shorter(context: tuple[int, int]) -> tuple[int, int]:
-        return context[0] - 1, context[1] & (1 << 8 * (context[0] - 1)) - 1
-
-    kept = {(0, 0)}
-    for context in sorted(counts):
-        if context == (0, 0):
-            continue
-        own, base = counts[context], shares[shorter(context)]
-        size, kinds = own.sum(), np.count_nonzero(own)
-        shares[context] = ((own + kinds * base) / (size + kinds)).astype(np.float32)
-        known = own > 0
-        if (own[known] * np.log(own[known] / size / base[known])).sum() > 2 * kinds:
-            while context not in kept:  # the way down to it stays too
-                kept.add(context)
-                context = shorter(context)
-    # An automaton also needs the beginning of each context, to get there byte by byte.
-    states = {(length - i, value >> 8 * i) for length, value in kept for i in range(length + 1)}
-    order = sorted(states)
-    number = {state: i for i, state in enumerate(order)}
-    next_state = np.zeros((len(order), len(seen) + 1), np.int32)
-    scores = np.zeros((len(order), len(seen) + 1), np.float32)
-    for i, state in enumerate(order):
-        if i:
-            less = shorter(state)
-            while less not in number:
-                less = shorter(less)
-            next_state[i], scores[i] = next_state[number[less]], scores[number[less]]
-        if state in kept:
-            scores[i] = np.log10(shares[state])
-        if state[0] < DEPTH:
-            for c, byte in enumerate(seen.tolist(), 1):
-                if (longer := number.get((state[0] + 1, state[1] << 8 | byte))) is not None:
-                    next_state[i, c] = longer
-    return SuffixTree(classes, next_state, scores)
-
-
-def learn_tree(documents: DataFrame) -> SuffixTree:
-    """A suffix tree of all texts. Spark counts all byte runs; the driver gets only contexts that are common enough."""
-    runs = count_keys(documents.select(F.col("text").cast("string")), _byte_runs)
-    follow = (
-        runs.select("n", F.expr("key & 255").cast("int").alias("byte"), "key", F.expr(f"explode(sequence(0, {DEPTH})) as length"))
-        .withColumn("value", F.expr("shiftright(key, 8) & (shiftleft(1L, 8 * length) - 1)"))
-        .groupBy("length", "value", "byte")
-        .agg(F.sum("n").alias("n"))
-    )
-    follow = store(follow, run_folder(documents.sparkSession, "contexts"))
-    places = follow.where("length = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common = follow.groupBy("length", "value").agg(F.sum("n").alias("size")).where(F.col("size") >= places * LEAST_SHARE)
-    rows = follow.join(common, ["length", "value"]).select("length", "value", "byte", "n").toArrow()
-    return build_tree(*(rows[name].to_numpy() for name in ("length", "value", "byte", "n")))
+    pair, byte, inner = int(runs[0]) >> 8 * (DEPTH - 1), runs & 255, runs >> 8 & (1 << _INNER) - 1
+    levels: list[_Level] = []
+    for length in range(DEPTH - 1):  # bytes before the pair
+        entries, codes = np.unique(inner >> _INNER - 8 * length << 8 | byte, return_inverse=True)
+        counts = np.bincount(codes, n)
+        contexts, owners = np.unique(entries >> 8, return_inverse=True)
+        often = np.bincount(owners, counts) >= LEAST_COUNT
+        entries, counts = entries[often[owners]], counts[often[owners]]
+        if not len(entries):
+            break
+        contexts, owners = np.unique(entries >> 8, return_inverse=True)
+        size, kinds = np.bincount(owners, counts), np.bincount(owners)
+        weights = np.log10(kinds / (size + kinds))
+        if levels:
+            less = levels[-1]
+            base = less.shares[np.searchsorted(less.entries, entries >> 16 << 8 | entries & 255)]
+            weights += less.weights[np.searchsorted(less.contexts, contexts >> 8)]
+        else:
+            base = single[entries]
+        gain = np.bincount(owners, counts * np.log(counts / size[owners] / base))
+        shares = (counts + kinds[owners] * base) / (size + kinds)[owners]
+        levels.append(_Level(contexts, weights, gain > 2 * kinds, entries, owners, shares))
+    for less, level in reversed([*zip(levels, levels[1:])]):  # the way down to a kept context stays too
+        less.kept[np.searchsorted(less.contexts, level.contexts[level.kept] >> 8)] = True
+    keys, values = np.zeros(0, np.int64), np.zeros(0)
+    for length, level in enumerate(levels):
+        kept, width = level.kept[level.owners], _INNER - 8 * length
+        entries, owners = level.entries[kept], level.owners[kept]
+        starts = np.concatenate([level.contexts[level.kept] << width, (entries & 255) + 1 << _INNER | entries >> 8 << width])
+        own = np.concatenate([level.weights[level.kept], np.log10(level.shares[kept]) - level.weights[owners]])
+        ends = starts + (1 << width)  # from there on, the shorter context holds again
+        ends = ends[ends & (1 << _INNER) - 1 > 0]
+        again = values[np.searchsorted(keys, ends, "right") - 1] if len(ends) else np.zeros(0)
+        keys, first = np.unique(np.concatenate([starts, ends, keys]), return_index=True)
+        values = np.concatenate([own, again, values])[first]
+    return keys | pair << 9 + _INNER, values
+
+
+def learn_tree(documents: DataFrame) -> Iterator[SuffixTree]:
+    """The suffix tree of all texts, block by block. Together the blocks cover all pairs of bytes."""
+    spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "tree")
+    runs = store(count_keys(documents.select(F.col("text").cast("string")), _byte_runs), f"{folder}/runs")
+    after = runs.groupBy(F.expr(f"shiftright(key, {8 * DEPTH})").alias("last"), F.expr("key & 255").alias("byte"))
+    after = after.agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((256, 256))
+    counts[after["last"].to_numpy(), after["byte"].to_numpy()] = after["n"].to_numpy()
+    size, kinds = counts.sum(axis=1, keepdims=True), np.count_nonzero(counts, axis=1)[:, None]
+    shares = (counts.sum(axis=0) + 1) / (counts.sum() + 256)
+    single = np.where(size > 0, (counts + kinds * shares) / np.maximum(size + kinds, 1), shares)
+
+    def build(table: pa.Table) -> pa.Table:
+        own = table["key"].to_numpy()
+        keys, values = build_subtree(own, table["n"].to_numpy(), single[own[0] >> 8 * DEPTH])
+        return pa.table({"key": keys, "value": values.astype(np.float32)})
+
+    pair = F.expr(f"shiftright(key, {8 * (DEPTH - 1)})")
+    tree = store(runs.groupBy(pair.alias("pair")).applyInArrow(build, "key long, value float"), f"{folder}/rows")
+    pair = F.expr(f"shiftright(key, {9 + _INNER})")
+    sizes = tree.groupBy(pair.alias("pair")).count().sort("pair").toArrow()
+    edges, rows = [0], 0
+    for first, more in zip(sizes["pair"].to_pylist(), sizes["count"].to_pylist()):
+        if rows and rows + more > BLOCK_ROWS:
+            edges, rows = [*edges, first], 0
+        rows += more
+    for pairs in zip(edges, [*edges[1:], 1 << 16]):
+        block = tree.where((pair >= pairs[0]) & (pair < pairs[1])).toArrow()
+        order = np.argsort(block["key"].to_numpy())
+        yield SuffixTree(np.log10(single), pairs, block["key"].to_numpy()[order], block["value"].to_numpy()[order])
+
+
+def _add_blocks(scored: DataFrame, texts: DataFrame, blocks: Iterator[SuffixTree], folder: str) -> DataFrame:
+    """Add to ``score`` what the given blocks of the tree say, with one pass over the texts for each."""
+    parts: list[DataFrame] = []
+    for tree in blocks:
+        shared = texts.sparkSession.sparkContext.broadcast(tree)
+
+        def score(batch: pa.RecordBatch, shared=shared) -> pa.RecordBatch:
+            part = shared.value.score(*byte_stream(*_read(batch)))
+            return pa.RecordBatch.from_arrays([column(batch, "row"), pa.array(part)], ["row", "part"])
+
+        parts.append(store(map_batches(texts, score, "row long, part double"), f"{folder}/part-{len(parts)}"))
+        shared.unpersist()
+    if not parts:
+        return scored
+    # Equal rows have equal parts, so the mean over all of them is also right for rows that are repeated.
+    more = reduce(DataFrame.unionAll, parts).groupBy("row").agg((F.avg("part") * len(parts)).alias("more"))
+    return scored.join(more, "row").withColumn("score", F.col("score") + F.col("more"))
 
 
 def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -186,9 +244,8 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     tokens, kinds = tokens + ends, kinds + (ends > 0)
     least = max(1, tokens * FREQUENT_SHARE)
     frequent = words.where(F.col("n") >= least).sort("key").toArrow()
-    shared = spark.sparkContext.broadcast(
-        (learn_tree(training), frequent["key"].to_numpy(), np.log10(frequent["n"].to_numpy() + 1.0))
-    )
+    blocks = learn_tree(training)
+    shared = spark.sparkContext.broadcast((next(blocks), frequent["key"].to_numpy(), np.log10(frequent["n"].to_numpy() + 1.0)))
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         tree, keys, logs = shared.value
@@ -202,6 +259,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
         sums = [np.concatenate([[0], np.cumsum(values)])[found.first] for values in (known, gains)]
         rest = np.concatenate([[0], np.cumsum(~known)])[found.first].astype(np.int32)
         columns = {
+            "row": column(batch, "row"),
             "doc_id": column(batch, "doc_id"),
             "n_tokens": pa.array(counts + 1, pa.int64()),
             "n_frequent": pa.array(np.diff(sums[0]), pa.int64()),
@@ -211,9 +269,11 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
         }
         return pa.RecordBatch.from_pydict(columns)
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "doc_id long, n_tokens long, n_frequent long, gain double, rest array<long>, score double"
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("row", F.xxhash64("doc_id", "text"))
+    schema = "row long, doc_id long, n_tokens long, n_frequent long, gain double, rest array<long>, score double"
     scored = store(map_batches(texts, score, schema), f"{folder}/scored")
+    shared.unpersist()
+    scored = _add_blocks(scored, texts.select("row", "text"), blocks, folder)
     rare = scored.select("doc_id", F.explode("rest").alias("key")).join(words.where(F.col("n") < least), "key")
     rare = rare.groupBy("doc_id").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_gain"))
     n_rare, rare_gain = F.coalesce("n_rare", F.lit(0)), F.coalesce("rare_gain", F.lit(0.0))

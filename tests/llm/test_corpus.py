@@ -126,17 +126,33 @@ def test_text_scores(spark, table, prose):
 
 
 def test_next_bytes_add_up_to_one_and_contexts_stay_within_texts(spark, table, prose):
-    tree = suffix_tree_lm.learn_tree(table([prose(i, 50) for i in range(20)]))
-    unseen = 256 - (tree.scores.shape[1] - 1)
-    shares = 10.0**tree.scores
-    assert np.allclose(shares[:, 0] * unseen + shares[:, 1:].sum(axis=1), 1, atol=1e-3)
+    (tree,) = suffix_tree_lm.learn_tree(table([prose(i, 50) for i in range(20)]))
 
-    def score(texts: list[str]) -> np.ndarray:
+    def stream(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         raw, offsets = text_bytes(pa.array(texts))
-        return tree.score(*suffix_tree_lm.byte_stream(raw, suffix_tree_lm.find_words(raw, offsets)))
+        return suffix_tree_lm.byte_stream(raw, suffix_tree_lm.find_words(raw, offsets))
 
-    texts = [prose(70, 40), "", "stone", prose(71, 3000)]
-    assert np.allclose(score(texts), [score([t])[0] for t in texts])
+    texts = [prose(70, 40), "", "stone", prose(71, 3000), "né 中 unseen"]
+    contexts = np.unique(suffix_tree_lm._runs(*stream(texts)) >> 8)
+    shares = 10.0 ** tree.log_shares((contexts[:, None] << 8 | np.arange(256)).ravel())
+    assert np.allclose(shares.reshape(-1, 256).sum(axis=1), 1, atol=1e-5)
+    assert np.allclose(tree.score(*stream(texts)), [tree.score(*stream([t]))[0] for t in texts])
+
+
+def test_contexts_stay_however_large_the_rest_of_the_corpus_is(spark, table, prose):
+    rare = "zqxjkv zqxjkw"
+    many = table([rare] * 20 + [prose(i, 20_000) for i in range(30)])  # the rare text's contexts have less than 1e-5 of all places
+    score = suffix_tree_lm.score_documents(table([rare]), many).first()["score"]
+    assert score > -8  # of 14 bytes; without their contexts most cost several digits
+
+
+def test_scores_do_not_depend_on_the_blocks_of_the_tree(spark, table, prose, monkeypatch):
+    train, texts = table([prose(i, 80) for i in range(30)]), table([prose(900, 80), None, "", "the unseen word"])
+    texts = texts.unionAll(texts.limit(1))  # a repeated row
+    whole = sorted(r["score"] for r in suffix_tree_lm.score_documents(texts, train).collect())
+    monkeypatch.setattr(suffix_tree_lm, "BLOCK_ROWS", 300)
+    assert 2 < len([*suffix_tree_lm.learn_tree(train)]) < 20
+    assert np.allclose(whole, sorted(r["score"] for r in suffix_tree_lm.score_documents(texts, train).collect()))
 
 
 def test_pipeline_stages_keep_clean_documents(spark, sf001):
