@@ -31,7 +31,7 @@ BLOCK_PASSAGES = 1024
 RANK, EXTRA = 256, 16
 #: A passage must keep this share of its squared length in the vectors; others wait for the next block.
 LEAST_KEPT = 0.5
-#: Candidates: least cosine, and least share of the passage's length that the window's vector covers.
+#: Candidates: least cosine, and least share of the length of the passage's vector that the window's vector covers.
 LEAST_COSINE, LEAST_COVER = 0.35, 0.35
 #: Shares of a passage's words in the common subsequence that suffice without and with the answer.
 ENOUGH, ENOUGH_WITH_ANSWER = 0.6, 0.45
@@ -157,9 +157,9 @@ class Passages(NamedTuple):
     answers: list[list[int]]
     terms: np.ndarray
     vectors: np.ndarray  # of a term, times its weight
-    lengths: np.ndarray  # of a passage's weights
+    lengths: np.ndarray  # of a passage's vector
     directions: np.ndarray  # of a passage's vector, with length 1
-    reach: np.ndarray  # the greatest share of any passage's length that one occurrence of a term can cover
+    reach: np.ndarray  # the greatest share of any such length that one occurrence of a term can cover
 
     def search(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, float, float]]:
         """Text, passage, first and last word, cosine and common share of every match in the words of some texts."""
@@ -225,12 +225,12 @@ def prepare_block(passages: DataFrame, documents: DataFrame, n_documents: int) -
         held = (sizes**2 >= LEAST_KEPT * lengths**2) & (sizes > 0) | (len(group) <= RANK)
         rest = [i for i, ok in zip(group, held) if not ok]
         groups += [rest[at : at + RANK] for at in range(0, len(rest), RANK)]
-        group, sums, lengths, sizes = [i for i, ok in zip(group, held) if ok], sums[held], lengths[held], sizes[held]
+        group, sums, sizes = [i for i, ok in zip(group, held) if ok], sums[held], sizes[held]
         directions = sums / np.maximum(sizes, 1e-300)[:, None]
         if group:
-            reach = np.concatenate([(part @ directions.T / np.maximum(lengths, 1e-300)).max(axis=1) for part in np.array_split(vectors, 64)])
+            reach = np.concatenate([(part @ directions.T / np.maximum(sizes, 1e-300)).max(axis=1) for part in np.array_split(vectors, 64)])
             data = [[(rows[i].item_id, rows[i].passage) for i in group], [rows[i].words for i in group], [rows[i].answer for i in group]]
-            found.append(Passages(*data, own_terms, vectors.astype(np.float32), lengths, directions.astype(np.float32), np.maximum(reach, 0)))
+            found.append(Passages(*data, own_terms, vectors.astype(np.float32), sizes, directions.astype(np.float32), np.maximum(reach, 0)))
     return found
 
 
