@@ -96,11 +96,12 @@ def test_benchmark_passages_are_found_in_other_words(spark, table, prose):
 def test_a_large_benchmark_is_found_as_well_as_a_small_one(spark, table):
     passages = [[f"w{i}x{j}" for j in range(64)] for i in range(480)]  # more than an exact decomposition has directions
     benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(passages)], "item_id long, text string")
-    texts = []
+    texts, others = [], [" ".join(reversed(words)) for words in passages + passages[60:]]  # every word is in two texts
     for i, words in enumerate(passages[:60]):
         changed = {*random.Random(i).sample(range(64), 25)}
         texts.append(" ".join(f"other{i}x{j}" if j in changed else word for j, word in enumerate(words)))
-    texts += [" ".join(reversed(words)) for words in passages[:60]] + [""] * 2000  # so all words are about as rare
+        others.append(" ".join(words[j] for j in sorted(changed, reverse=True)))
+    texts += others
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(table(texts), benchmark).collect()}
     assert found <= {(i, i) for i in range(60)}
     assert len(found) >= 54
