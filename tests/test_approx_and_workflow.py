@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import same_rows
+from comparison import same_rows
 from firelens import jobs
 from firelens.operators import approx as AP
 from firelens.operators import reports as R

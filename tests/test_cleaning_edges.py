@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import same_rows
+from comparison import same_rows
 from firelens import schema as S
 from firelens.operators import clean as C
 from firelens.operators import reports as R

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from conftest import same_rows
+from comparison import same_rows
 from firelens import schema as S
 from firelens.operators import landing as L
 from firelens.plans import landing_ingest as LI

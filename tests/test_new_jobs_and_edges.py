@@ -6,7 +6,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
-from conftest import same_rows
+from comparison import same_rows
 
 from firelens import jobs
 from firelens import schema as S

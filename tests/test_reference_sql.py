@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, duck_rows, same_rows, spark_rows
+from comparison import duck, duck_rows, same_rows, spark_rows
 from firelens import jobs
 from firelens.operators import reference_sql
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import same_rows
+from comparison import same_rows
 from firelens import jobs
 from firelens.operators import clean as C
 from firelens.operators import reports as R
