@@ -39,7 +39,7 @@ def test_removed_passages_equal_a_look_at_every_window(spark, table, repeats, mo
     monkeypatch.setattr(passage_dedup, "SHARD_STRETCHES", 50)
     rows = passage_dedup.remove_repeats(table(repeats).repartition(5)).orderBy("doc_id").collect()
     assert [(r.n_words, r.kept) for r in rows] == _kept(repeats)
-    assert [r.n_removed for r in rows] == [r.n_words - len(r.kept.split()) for r in rows]
+    assert [r.n_removed for r in rows] == [r.n_words - len(re.findall(r"[^ ]+", r.kept)) for r in rows]
 
 
 def test_null_and_repeated_ids_and_empty_tables(spark, prose):
