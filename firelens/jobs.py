@@ -33,7 +33,7 @@ from firelens.plans import stages as SG
 from firelens.plans import risk_model as RM
 from firelens.session import join_path, run_folder, table_path
 from firelens.sources.reports import read_report, write_report
-from firelens.sources.tables import read_detections, read_table
+from firelens.sources.tables import read_detections, read_detections_csv, read_table
 from firelens.sources.views import preview, sql_over
 from firelens.streaming import feed_ingest as FI
 from firelens.streaming import kmeans as SK
@@ -478,7 +478,7 @@ def frp_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The busiest grid cells found with bounded-memory (Misra-Gries) counting."""
+    """The busiest grid cells found with bounded-memory counting."""
     return AP.approx_hotspots(_clean(spark, tables_dir))
 
 
@@ -495,6 +495,14 @@ def ingest_clean_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return WF.ingest_clean_detections(read_detections(spark, tables_dir), root)
 
 
+def load_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Write the clean table, quarantine and audit of downloaded CSV files, each read by its own header line.
+
+    ``path`` names a file or folder, or a pattern for several. Returns the stored clean table.
+    """
+    return WF.ingest_clean_detections(read_detections_csv(spark, path), run_folder(spark, "csv-ingest"))
+
+
 def exploratory_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the seven reports as one CSV file each; return the rows written per report."""
     root = run_folder(spark, "reports")

@@ -4,23 +4,15 @@
   with a 2% relative standard deviation, well inside a 10% error budget.
 - FRP percentiles per year: ``percentile_approx`` with accuracy 10000, whose
   rank error is at most n / 10000.
-- Busiest cells in bounded memory: a Misra-Gries summary. Each task keeps at
-  most ``counters`` cells; partial summaries are merged by adding counts and
-  subtracting the (counters+1)-th largest. Every estimate undercounts its
-  cell by at most N / (counters + 1), where N is the number of rows.
+- Busiest cells in bounded memory: a frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firelens.functions import grid
-from firelens.session import ship_package
 
 
 def approx_distinct_cells(clean: DataFrame, decimals: int = 1, rsd: float = 0.02) -> DataFrame:
@@ -49,58 +41,16 @@ def frp_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def _reduce(counts: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most ``counters`` keys by subtracting the next count."""
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summarise(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            batch = pdf.groupby(["cell_lat", "cell_lon"]).size()
-            merged = batch if summary is None else summary.add(batch, fill_value=0)
-            summary = _reduce(merged.astype("int64"), counters)
-        if summary is not None and len(summary):
-            out = summary.rename("n").reset_index()
-            yield out[["cell_lat", "cell_lon", "n"]]
-
-    return summarise
-
+def approx_hotspots(clean: DataFrame, decimals: int = 1, n: int = 30, counters: int = 10_000) -> DataFrame:
+    """The busiest cells, at most ``n``, with estimated detections.
 
-def approx_hotspots(clean: DataFrame, decimals: int = 1, n: int = 30, counters: int = 2000) -> DataFrame:
-    """The busiest cells by Misra-Gries counts, at most ``n``, with estimated detections.
-
-    Each task summarises its rows in at most ``counters`` cells; the summaries
-    (at most ``counters`` rows per task) are merged with a keyed sum, reduced
-    once more by the (counters+1)-th largest merged count, and the top ``n``
-    estimates are returned.
+    ``counters`` bounds the cells that are counted at a time, in every task and in the end. An estimate is off by about
+    3.5 / ``counters`` of all rows at most.
     """
-    from firelens.operators.cluster import spread
-
-    spark = clean.sparkSession
-    ship_package(spark)
-    cells = spread(grid.with_cell(clean, decimals).select("cell_lat", "cell_lon"))
-    partial = cells.mapInPandas(_summarise(counters), "cell_lat double, cell_lon double, n long")
-    merged = partial.groupBy("cell_lat", "cell_lon").agg(F.sum("n").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cut_row = merged.orderBy(F.col("n").desc()).limit(counters + 1).agg(
-            F.count(F.lit(1)).alias("kept"), F.min("n").alias("cut")
-        ).first()
-        cut = cut_row["cut"] if cut_row["kept"] > counters else 0
-        top = (
-            merged.select("cell_lat", "cell_lon", (F.col("n") - F.lit(cut)).alias("detections"))
-            .filter(F.col("detections") > 0)
-            .orderBy(F.col("detections").desc(), "cell_lat", "cell_lon")
-            .limit(n)
-            .collect()
-        )
-    finally:
-        merged.unpersist()
-    return spark.createDataFrame([tuple(r) for r in top], "cell_lat double, cell_lon double, detections bigint")
+    scale = 10**decimals
+    lat, lon = (F.rint(grid.cell(name, decimals) * scale).cast("long") for name in ("latitude", "longitude"))
+    cells = clean.select((lat * (1 << 32) + lon + (1 << 31)).alias("cell"))
+    top = cells.agg(F.expr(f"approx_top_k(cell, {n}, {counters})").alias("top")).selectExpr("inline(top)")
+    return top.selectExpr(
+        f"shiftright(item, 32) / {scale}D as cell_lat", f"((item & 4294967295) - 2147483648) / {scale}D as cell_lon", "count as detections"
+    )

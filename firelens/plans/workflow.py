@@ -39,7 +39,7 @@ from firelens.operators import risk as RK
 from firelens.operators import sampling as SA
 from firelens.plans import risk_model as RM
 from firelens.session import join_path, path_exists
-from firelens.sources.reports import read_report, report_path, write_report
+from firelens.sources.reports import count_rows, read_report, report_path, write_report
 from firelens.sources.tables import read_clean
 
 EXPLORATORY = [
@@ -179,14 +179,13 @@ def publish_final(spark: SparkSession, root: str, names: list[str] = FINAL) -> D
     Small reports are copied. The scored points are written straight to their final name.
     """
     final = join_path(root, "final")
-    published = []
+    published, counts = [], {}
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for name in names:
         if name == "risk_points":
             if path_exists(spark, join_path(root, "model", "points")):
-                write_report(stored_points(spark, root), final, name, large=True)
-                published.append(name)
+                counts[name] = write_report(stored_points(spark, root), final, name, large=True)
             continue
         source = _source_of(root, name)
         if not path_exists(spark, source):
@@ -195,18 +194,7 @@ def publish_final(spark: SparkSession, root: str, names: list[str] = FINAL) -> D
         dst = jvm.org.apache.hadoop.fs.Path(report_path(final, name))
         jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, dst.getFileSystem(conf), dst, False, True, conf)
         published.append(name)
-    # Data rows of every published file, counted in one job.
-    counts = {}
-    if published:
-        files = [report_path(final, n) for n in published]
-        per_file = (
-            spark.read.option("header", True).csv(files)
-            .groupBy(F.input_file_name().alias("file"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .collect()
-        )
-        by_file = {r["file"].rstrip("/").rsplit("/", 1)[-1]: r["rows"] for r in per_file}
-        counts = {n: int(by_file.get(f"{n}.csv", 0)) for n in published}
+    counts |= count_rows(spark, final, published)
     out = [(n, "published", counts[n]) if n in counts else (n, "missing", None) for n in names]
     schema = T.StructType(
         [

@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 from firelens.schema import REPORT_SCHEMAS
 from firelens.session import join_path, path_exists, publish_single_file
 
+#: How reports are written and read: quotes inside a value are doubled, and blanks and line breaks are part of it.
+CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def report_path(root: str, name: str) -> str:
     return join_path(root, f"{name}.csv")
@@ -34,7 +37,7 @@ def write_report(df: DataFrame, root: str, name: str, large: bool = False) -> in
     (
         one.observe(seen, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
-        .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)  # blanks are part of a text
+        .options(**CSV)
         .csv(staging)
     )
     publish_single_file(spark, staging, report_path(root, name))
@@ -47,4 +50,13 @@ def read_report(spark: SparkSession, root: str, name: str, schema: T.StructType
     if not path_exists(spark, path):
         raise FileNotFoundError(f"report {name!r} not found at {path}")
     declared = schema or REPORT_SCHEMAS[name]
-    return spark.read.schema(declared).option("header", True).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(declared).options(**CSV, multiLine=True, mode="FAILFAST").csv(path)
+
+
+def count_rows(spark: SparkSession, root: str, names: list[str]) -> dict[str, int]:
+    """Data rows of small report files, in one job; a value with a line break is part of one row."""
+    if not names:
+        return {}
+    rows = spark.read.options(**CSV, multiLine=True).csv([report_path(root, name) for name in names])
+    counts = rows.groupBy(F.element_at(F.split("_metadata.file_name", r"\."), 1).alias("name")).count().collect()
+    return dict.fromkeys(names, 0) | {row["name"]: row["count"] for row in counts}

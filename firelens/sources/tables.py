@@ -34,14 +34,18 @@ def read_detections(spark: SparkSession, folder: str) -> DataFrame:
 def read_detections_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Raw detections from CSV files with a header, bound by header name file by file.
 
-    Files with equal headers are read together, so the order of columns may differ between files.
+    A file's header is its first line, whatever later lines say. Files with equal headers are read together, so the
+    order of columns may differ between files, and each file is loaded once.
     Every column is read as text and converted with ``try_cast``, so a stray
     ``oops`` in a numeric column becomes NULL (and the row is later dropped by
     cleaning) instead of failing the job; ``strict=True`` raises on it instead.
     Columns the header lacks are NULL; extra columns are ignored.
     """
-    named = F.col("value").contains("latitude") & F.col("value").contains("longitude")
-    headers = spark.read.text(path).where(named).select("value", F.col("_metadata.file_path").alias("file"))
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), (F.col("_metadata.file_block_start") == 0).alias("begins"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    headers = lines.where("begins").groupBy("file").agg(F.min_by("value", "place").alias("value"))
     groups = headers.groupBy("value").agg(F.collect_set("file").alias("files")).orderBy("value").collect()
     frames = [_read_same_header(spark, row["files"], strict) for row in groups]
     return functools.reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], S.RAW_DETECTION)
