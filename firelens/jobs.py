@@ -15,6 +15,8 @@ from firelens.operators import approx as AP
 from firelens.operators import clean as C
 from firelens import schema as S
 from firelens.operators import dashboard as DB
+from firelens.operators import density as DN
+from firelens.operators import events as EV
 from firelens.operators import feed as FD
 from firelens.operators import landing as L
 from firelens.operators import features as FE
@@ -24,6 +26,7 @@ from firelens.operators import reproducible as RP
 from firelens.operators import risk as RK
 from firelens.operators import spacetime as ST
 from firelens.operators import zones as Z
+from firelens.plans import drift as DR
 from firelens.plans import landing_ingest as LI
 from firelens.plans import model_selection as MS
 from firelens.plans import scoring as SC
@@ -168,6 +171,21 @@ def rolling_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.rolling_daily_counts(_clean(spark, tables_dir))
 
 
+def fire_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections that touch in space and time as single fires, each with its dates, start, size and highest FRP."""
+    return EV.fire_events(_clean(spark, tables_dir))
+
+
+def significant_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid cells with the score that tells whether vegetation fires cluster there more than chance explains."""
+    return DN.significant_hotspots(_clean(spark, tables_dir))
+
+
+def adaptive_map_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map cells that hold all detections, small where these are dense and large where they are sparse."""
+    return DN.adaptive_map_cells(_clean(spark, tables_dir))
+
+
 def zone_risk_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every grid cell's detections, mean brightness and FRP, and its risk tier among all cells."""
     return Z.zone_risk_tiers(_clean(spark, tables_dir))
@@ -382,6 +400,13 @@ def score_new_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SC.score_feed(model, FD.clean_feed(_feed_rows(spark, tables_dir)))
 
 
+def cluster_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed batch, how far clusters that learn from the feed have moved from the archive's, to decide when to refit."""
+    model = RM.fit_risk_model(_model_input(spark, tables_dir), with_silhouette=False)
+    complete = FD.clean_feed(_feed_rows(spark, tables_dir)).dropna(how="any", subset=S.MODEL_INPUT_COLUMNS)
+    return DR.cluster_drift(model, model.standardize(complete))
+
+
 # Stored tables and landing files ---------------------------------------------------------------
 
 
