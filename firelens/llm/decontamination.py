@@ -238,11 +238,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every passage of ``benchmark`` (``item_id``, ``text``, perhaps ``answer``) that a document holds, if only in other words.
 
     One row per document and passage, with the words between which it was found, the cosine and the share of the
-    passage's words that the document has in the same order. Null and empty texts match nothing.
+    passage's words that the document has in the same order. Null and empty texts match nothing. Items may share an id or
+    have none.
     """
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "leaks")
-    cut_passages(benchmark).dropDuplicates(["item_id", "passage", "words"]).dropDuplicates(["item_id", "passage"]).write.parquet(folder)
-    passages = spark.read.parquet(folder)
+    cut_passages(benchmark).withColumn("key", F.xxhash64("words", "answer")).write.parquet(folder)
+    owners = spark.read.parquet(folder)
+    # Each different passage is searched once, under a key of its own, whatever the ids of the items that have it.
+    passages = owners.dropDuplicates(["key"]).select(F.col("key").alias("item_id"), F.lit(0).alias("passage"), "words", "answer")
     blocks = -(-passages.count() // BLOCK_PASSAGES)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = spark.createDataFrame([], MATCHES)
@@ -264,7 +267,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*matches), types)], names) if matches else None
 
         found = found.unionAll(map_batches(texts, search, MATCHES))
-    return found
+    items = owners.select("key", F.col("item_id").alias("item"), F.col("passage").alias("number")).distinct()
+    found = found.join(items, F.col("item_id") == F.col("key")).withColumns({"item_id": F.col("item"), "passage": F.col("number")})
+    return found.select(*(field.split()[0] for field in MATCHES.split(", ")))
 
 
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -234,7 +234,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     ``base_score`` adds up log10((c + 1) / (N + V + 1)) over the words and the end of a text: c is the token's count, N
     the number and V the number of different tokens in the training texts. ``n_known`` counts tokens seen there. Counts
     of frequent words go to every task; all others are joined, as there is no limit to their number. Null counts as
-    empty text, which has only its end.
+    empty text, which has only its end. Rows that repeat an id or are equal each have their own scores.
     """
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "lm")
     training = training.select(F.col("text").cast("string"))
@@ -272,13 +272,14 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("row", F.xxhash64("doc_id", "text"))
     schema = "row long, doc_id long, n_tokens long, n_frequent long, gain double, rest array<long>, score double"
     scored = store(map_batches(texts, score, schema), f"{folder}/scored")
+    scored = scored.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))  # tells equal rows apart
     shared.unpersist()
     scored = _add_blocks(scored, texts.select("row", "text"), blocks, folder)
-    rare = scored.select("doc_id", F.explode("rest").alias("key")).join(words.where(F.col("n") < least), "key")
-    rare = rare.groupBy("doc_id").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_gain"))
+    rare = scored.select("place", F.explode("rest").alias("key")).join(words.where(F.col("n") < least), "key")
+    rare = rare.groupBy("place").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_gain"))
     n_rare, rare_gain = F.coalesce("n_rare", F.lit(0)), F.coalesce("rare_gain", F.lit(0.0))
     end_gain = float(np.log10(ends + 1))
-    return scored.join(rare, "doc_id", "left").select(
+    return scored.join(rare, "place", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + n_rare + int(ends > 0)).alias("n_known"),

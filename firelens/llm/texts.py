@@ -7,6 +7,7 @@ code runs per word. Null text counts as empty text everywhere.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -41,6 +42,13 @@ _PLACE_VALUE = _RANDOM.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _POWERS: dict[str, np.ndarray] = {}
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; Spark keeps a worker process for later tasks, which may need little."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType
 ) -> DataFrame:
@@ -52,11 +60,12 @@ def map_batches(
             for part in small_batches(batch):
                 if (out := function(part)) is not None:
                     yield out
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
-def small_batches(batch: pa.RecordBatch, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batch: pa.RecordBatch, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``max_bytes`` each, one row at least."""
     pieces = min(batch.num_rows, -(-batch.nbytes // max_bytes))
     if pieces <= 1:
@@ -222,6 +231,8 @@ def sum_over_task(batches: Iterable[pa.RecordBatch], keys_of: Callable[[pa.Recor
             yield keys, counts
             keys, counts = keys[:0], counts[:0]
     yield keys, counts
+    del keys, counts
+    release_memory()
 
 
 def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:

@@ -11,9 +11,11 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from firelens.llm import components, decontamination, ngram_join, suffix_tree_lm
+from firelens.llm import decontamination, ngram_join, suffix_tree_lm
 from firelens.llm.texts import text_bytes
+from firelens.operators import components
 
 
 def _words(text: str | None) -> list[str]:
@@ -93,6 +95,14 @@ def test_benchmark_passages_are_found_in_other_words(spark, table, prose):
     assert decontamination.find_leaks(table([]), benchmark).count() == 0
 
 
+def test_benchmark_items_may_share_an_id_or_have_none(spark, table, prose):
+    items = [(None, prose(3000, 30)), (7, prose(3001, 30)), (7, prose(3002, 30)), (8, prose(3002, 30)), (None, None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = [f"{prose(3100 + i, 60)} {text} {prose(3200 + i, 60)}" for i, (_, text) in enumerate(items[:3])] + [prose(3300, 100)]
+    found = [(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(table(texts), benchmark).collect()]
+    assert sorted(found, key=str) == sorted([(0, None), (1, 7), (2, 7), (2, 8)], key=str)
+
+
 def test_a_large_benchmark_is_found_as_well_as_a_small_one(spark, table):
     passages = [[f"w{i}x{j}" for j in range(64)] for i in range(480)]  # more than an exact decomposition has directions
     benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(passages)], "item_id long, text string")
@@ -139,6 +149,17 @@ def test_text_scores(spark, table, prose):
     assert rows[0]["score"] > other["score"]  # text like the training text is likelier than its shuffled letters
 
 
+def test_rows_that_share_an_id_have_their_own_scores(spark, table, prose):
+    texts = [prose(901, 7), prose(901, 7), "one rare word", None]
+    docs = table(texts).withColumn("doc_id", F.lit(5)).unionAll(table(texts[:1]).withColumn("doc_id", F.lit(None)))
+    alone = {r["n_tokens"]: r for r in suffix_tree_lm.score_documents(table(texts), table(texts)).collect()}
+    rows = suffix_tree_lm.score_documents(docs, table(texts)).collect()
+    assert len(rows) == 5
+    for row in rows:
+        assert row["n_known"] == alone[row["n_tokens"]]["n_known"] == row["n_tokens"]
+        assert math.isclose(row["base_score"], alone[row["n_tokens"]]["base_score"])
+
+
 def test_next_bytes_add_up_to_one_and_contexts_stay_within_texts(spark, table, prose):
     (tree,) = suffix_tree_lm.learn_tree(table([prose(i, 50) for i in range(20)]))
 
@@ -169,6 +190,17 @@ def test_scores_do_not_depend_on_the_blocks_of_the_tree(spark, table, prose, mon
     assert np.allclose(whole, sorted(r["score"] for r in suffix_tree_lm.score_documents(texts, train).collect()))
 
 
+def test_pipeline_stages_tell_rows_with_one_id_apart(spark, table, prose, sf001):
+    import corpus_pipeline
+
+    same = prose(60, 80)
+    texts = [(None, same), (3, same + " end"), (3, prose(61, 80)), (4, prose(61, 80)), (None, prose(62, 80)), (None, None), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, sf001)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([texts[1], texts[2], texts[4], texts[5]], key=str)
+    assert corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001).count() == len(texts)
+
+
 def test_pipeline_stages_keep_clean_documents(spark, sf001):
     import corpus_pipeline
 
