@@ -27,16 +27,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return language_id.keep_languages(docs, language_id.learn_profiles(docs))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Ids and texts with a key for each different row (``row_key``), as ids may be missing or shared."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
-    kept = _stored(ngram_join.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct(), "kept-ids")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the lowest id of each group of near duplicates; a missing id counts as the highest."""
+    keyed = _keyed(docs)
+    groups = _stored(ngram_join.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).distinct(), "near-duplicates")
+    ids = keyed.select("row_key", "doc_id").join(groups.selectExpr("doc_id as row_key", "component_id"), "row_key")
+    lowest = F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("row_key")
+    kept = _stored(ids.groupBy("component_id").agg(lowest).select("row_key"), "kept-keys")
+    found = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(kept, "row_key", "left_semi")
+    return found.dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of the table ``benchmark``."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(_stored(leaks.select("doc_id").distinct(), "leaking-ids"), "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs).select(F.col("row_key").alias("doc_id"), "text")
+    leaks = decontamination.find_leaks(keyed, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    leaking = _stored(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "leaking-keys")
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(leaking, "row_key", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
