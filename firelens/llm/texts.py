@@ -195,6 +195,7 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet and read them again, so that no later step works them out anew."""
     with shuffle_cleanup(rows.sparkSession):
         rows.write.parquet(path)
+    release_memory()  # what the steps before this one left behind
     return rows.sparkSession.read.parquet(path)
 
 
