@@ -20,13 +20,16 @@ from firelens.operators import events as EV
 from firelens.operators import feed as FD
 from firelens.operators import landing as L
 from firelens.operators import features as FE
+from firelens.operators import nearest as NE
 from firelens.operators import profile as PR
 from firelens.operators import reports as R
 from firelens.operators import reproducible as RP
 from firelens.operators import risk as RK
 from firelens.operators import spacetime as ST
 from firelens.operators import zones as Z
+from firelens.plans import daily_update as DU
 from firelens.plans import drift as DR
+from firelens.plans import forecast as FC
 from firelens.plans import landing_ingest as LI
 from firelens.plans import model_selection as MS
 from firelens.plans import scoring as SC
@@ -39,6 +42,7 @@ from firelens.sources.reports import read_report, write_report
 from firelens.sources.tables import read_detections, read_detections_csv, read_table
 from firelens.sources.views import preview, sql_over
 from firelens.streaming import feed_ingest as FI
+from firelens.streaming import fire_starts as FS
 from firelens.streaming import kmeans as SK
 from firelens.streaming import monitors as MO
 
@@ -410,6 +414,21 @@ def cluster_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Stored tables and landing files ---------------------------------------------------------------
 
 
+def nearest_heat_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed detection with the nearest volcano, industrial or offshore heat source of the archive."""
+    return NE.nearest_heat_source(FD.clean_feed(_feed_rows(spark, tables_dir)), _clean(spark, tables_dir))
+
+
+def daily_feed_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take every day's feed deliveries into the merged table; one row per day says what became of its rows."""
+    return DU.update(_feed(spark, tables_dir), read_detections(spark, tables_dir), run_folder(spark, "daily-update"))
+
+
+def monthly_fire_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of the cells that burn in each month of the latest year, learned from the years before."""
+    return FC.monthly_fire_forecast(_clean(spark, tables_dir), run_folder(spark, "forecast"))
+
+
 def partitioned_clean_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the clean archive by year and month, then replace the months the feed covers."""
     path = run_folder(spark, "clean-by-month")
@@ -478,6 +497,16 @@ def hotspot_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MO.read_alerts(spark, out, FI.read_stored(spark, table))
 
 
+def new_fire_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells where the feed sees fire after 30 days without any, kept up to date as the feed arrives."""
+    root = run_folder(spark, "fire-starts")
+    table = _ingest_feed_stream(spark, tables_dir, root)
+    days, out = join_path(root, "archive_days"), join_path(root, "starts")
+    FS.burning_days(_clean(spark, tables_dir)).write.parquet(days)
+    FS.start_fire_starts(FI.table_stream(spark, table), table, days, out, join_path(root, "checkpoints", "starts")).awaitTermination()
+    return FS.read_starts(spark, out)
+
+
 def streaming_kmeans_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label feed detections with tiers of clusters that keep learning from the feed."""
     root = run_folder(spark, "feed-clusters")

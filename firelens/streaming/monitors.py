@@ -27,8 +27,12 @@ def changed_rows(batch: DataFrame, table: str) -> DataFrame:
     """The feed table's clean rows of all dates (no date being one too) that occur in ``batch``."""
     spark = batch.sparkSession
     days = batch.select(F.col(FI.PARTITION).alias("changed_day")).distinct()
-    rows = FD.clean_feed(FI.read_stored(spark, table))
-    return rows.join(F.broadcast(days), F.col("acq_date").eqNullSafe(F.col("changed_day")), "left_semi")
+    first, last = days.agg(F.min("changed_day"), F.max("changed_day")).first()
+    # Copies of a detection share its date, so days can be chosen before copies are dropped, and files skipped by their days.
+    stored = spark.read.schema(FI.STORED_TABLE).parquet(table)
+    stored = stored.where(F.col(FI.PARTITION).between(F.lit(first), F.lit(last)) | F.col(FI.PARTITION).isNull())
+    stored = stored.join(F.broadcast(days), F.col(FI.PARTITION).eqNullSafe(F.col("changed_day")), "left_semi")
+    return FD.clean_feed(FD.earliest_per_identity(stored.select(*FI.FEED_TABLE.fieldNames())))
 
 
 # Daily counts ----------------------------------------------------------------------------------
