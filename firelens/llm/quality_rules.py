@@ -128,8 +128,9 @@ class Cutoff(NamedTuple):
 
 
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = 0.01, error: float = 0.05) -> list[Cutoff]:
-    """Cutoffs that reject at most ``limit`` of good documents per rule and stratum, all at once with probability 1 - ``error``.
+    """Cutoffs that together reject at most ``limit`` of the good documents of each stratum, with probability 1 - ``error``.
 
+    Each rule may use an equal part of the limit, so the bound holds for all rules together, however they overlap.
     ``measured`` has the columns of :func:`measure_documents` and ``stratum``; ``labels`` has ``doc_id`` and
     ``quality`` (1 good, 0 bad; other values and nulls are left out). Of the cutoffs proven safe, the one is taken
     that rejects the most bad documents, less ``GOOD_WEIGHT`` for each good one; the looser one when equal. Spark
@@ -156,7 +157,7 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = 0.01, e
         total, best, most = int(passed[1].sum()), None, 0
         bad_rejected, good_rejected = np.cumsum(passed, axis=1).tolist()
         for cutoff, bad, good in zip(CUTOFFS, bad_rejected, good_rejected):
-            if total == 0 or chance_of_at_most(good, total, limit) > error / len(by_rule):
+            if total == 0 or chance_of_at_most(good, total, limit / len(RULES)) > error / len(by_rule):
                 break
             if bad - GOOD_WEIGHT * good > most:
                 best, most = Cutoff(stratum, rule, cutoff, total, good, bad), bad - GOOD_WEIGHT * good

@@ -63,6 +63,16 @@ def test_cutoffs_keep_good_documents(spark):
     assert quality_rules.learn_cutoffs(measured, labels.where("doc_id < 100")) == []
 
 
+def test_rules_share_the_limit_of_a_stratum(spark):
+    """Two rules that each cost 0.8 % of the good documents, different ones, would exceed 1 % together."""
+    columns = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_capitals long, n_marks long"
+    rows = [(i, 100, 500, 90 * (i % 2 == 0 or i % 250 == 1), 0, 0, 0, 90 * (i % 2 == 0 or i % 250 == 3)) for i in range(40_000)]
+    measured = spark.createDataFrame(rows, columns).selectExpr("*", "'all' as stratum")
+    labels = spark.range(40_000).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
+    assert quality_rules.learn_cutoffs(measured, labels) == []
+    assert {c.rule for c in quality_rules.learn_cutoffs(measured, labels, limit=0.06)} == {"symbols", "marks"}
+
+
 def test_binomial_chance():
     assert np.isclose(quality_rules.chance_of_at_most(0, 10, 0.1), 0.9**10)
     assert np.isclose(quality_rules.chance_of_at_most(1, 10, 0.1), 0.9**10 + 10 * 0.1 * 0.9**9)
