@@ -11,6 +11,10 @@ Only components are asked for, not all links. So in a first round each set is co
 shared shingle. What this joins counts as one group from then on, and the second round compares only groups that are
 still apart and share a rare shingle, each set with each. This loses no link between groups, and a group of very
 many near copies never has all its pairs compared.
+
+Many texts share a few rare shingles without being near duplicates. Each set therefore has a short row of parity bits,
+of which every shingle turns one. Two sets differ in at least as many shingles as bits, so most candidates are left out
+before any set is fetched.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firelens.llm.texts import LOWER, column, find_words, hash_shingles, hash_words, map_batches, mix, shuffle_cleanup, small_batches, store, text_bytes
@@ -31,13 +35,15 @@ from firelens.session import run_folder, ship_package, table_path
 SHINGLE = 5
 #: Sets a and b link when 7 * overlap >= 3 * (a + b), which is a Jaccard similarity of at least 3 / 4.
 OVERLAP, LENGTHS = 7, 3
-#: Counters of the frequency sketch, as a power of two, each of one byte and with this greatest value. More of them
+#: Counters of the frequency sketch, as a power of two, each of two bytes and with this greatest value. More of them
 #: only make the order better and leave fewer candidates; they never change the result.
 SKETCH_BITS = 24
-MOST = 255
+MOST = 65_535
 _SKETCH_ROWS = 64
 #: Sets in one prefix tree, and sets compared with it together.
 TREE_SETS = 1000
+#: Columns of 64 parity bits each.
+PARITIES = [f"parity_{i}" for i in range(8)]
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -66,7 +72,7 @@ def count_in_sketch(rows: DataFrame, hashes_of) -> np.ndarray:
     ship_package(rows.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SKETCH_BITS, np.uint8)
+        total = np.zeros(1 << SKETCH_BITS, np.uint16)
         for batch in (part for whole in batches for part in small_batches(whole)):
             slots, counts = np.unique(_slots(hashes_of(batch)), return_counts=True)
             total[slots] = np.minimum(counts + total[slots], MOST)
@@ -78,15 +84,15 @@ def count_in_sketch(rows: DataFrame, hashes_of) -> np.ndarray:
         for batch in parts:
             part = column(batch, "part")[0].as_py()
             for counts in column(batch, "counts"):
-                total = np.minimum(total + np.frombuffer(counts.as_py(), np.uint8).astype(np.int64), MOST)
-        counts = np.asarray(total, np.uint8).tobytes()
+                total = np.minimum(total + np.frombuffer(counts.as_py(), np.uint16).astype(np.int64), MOST)
+        counts = np.asarray(total, np.uint16).tobytes()
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([counts], pa.binary())], ["part", "counts"])
 
     schema = "part int, counts binary"
     parts = rows.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema)
     with shuffle_cleanup(rows.sparkSession):
-        found = {part: np.frombuffer(counts, np.uint8) for part, counts in parts.collect()}
-    return np.concatenate([found[i] for i in range(_SKETCH_ROWS)]) if found else np.zeros(1 << SKETCH_BITS, np.uint8)
+        found = {part: np.frombuffer(counts, np.uint16) for part, counts in parts.collect()}
+    return np.concatenate([found[i] for i in range(_SKETCH_ROWS)]) if found else np.zeros(1 << SKETCH_BITS, np.uint16)
 
 
 def in_sketch(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
@@ -104,6 +110,28 @@ def in_sketch(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return test
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Bits that say of each slot whether an odd number of the set's shingles falls into it, as signed 64-bit numbers."""
+    size = 64 * len(PARITIES)
+    return np.packbits(np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size) & 1).view(np.int64)
+
+
+def group_traits(sets: DataFrame, group: str) -> DataFrame:
+    """For each group of sets, its number of sets, the length of its longest, and the parity bits that all or any of them have."""
+    bits = [f(name).alias(f"{kind}_{name}") for name in PARITIES for f, kind in ((F.bit_and, "all"), (F.bit_or, "any"))]
+    traits = sets.groupBy(group).agg(F.count("*").alias("size"), F.max("n_shingles").alias("longest"), *bits)
+    return traits.select(group, F.struct(*traits.columns[1:]).alias("traits"))
+
+
+def could_link(a: str, b: str) -> Column:
+    """Whether a set of one group may link with one of the other, by the traits ``a`` and ``b`` of the groups.
+
+    Linked sets differ in at most a seventh of their lengths together, and in at least as many shingles as parity bits.
+    """
+    apart = " + ".join(f"bit_count(({a}.all_{p} & ~{b}.any_{p}) | ({b}.all_{p} & ~{a}.any_{p}))" for p in PARITIES)
+    return F.expr(f"{OVERLAP} * ({apart}) <= {OVERLAP - 2 * LENGTHS} * ({a}.longest + {b}.longest)")
+
+
 def in_global_order(shingles: np.ndarray, frequency: np.ndarray) -> np.ndarray:
     """A set's shingles, frequent ones first; the hash decides between equally frequent ones."""
     return shingles[np.lexsort((shingles, -frequency[_slots(shingles)].astype(np.int64)))]
@@ -203,12 +231,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     def name_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(column(batch, "text"))
         keys = pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())
-        return pa.RecordBatch.from_arrays([column(batch, "doc_id"), keys, pa.array([*map(len, sets)], pa.int64())], ["doc_id", "set", "n_shingles"])
+        parities = map(pa.array, np.array([*map(parity_bits, sets)]).T.copy())
+        columns = [column(batch, "doc_id"), keys, pa.array([*map(len, sets)], pa.int64()), *parities]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "set", "n_shingles", *PARITIES])
 
-    members = stored(map_batches(texts, name_sets, "doc_id long, set long, n_shingles long"), "members")
-    frequency = spark.sparkContext.broadcast(
-        count_in_sketch(texts.select("text"), lambda batch: np.concatenate([np.zeros(0, np.uint64), *shingle_sets(column(batch, "text"))]))
-    )
+    schema = ", ".join(f"{name} long" for name in ["doc_id", "set", "n_shingles", *PARITIES])
+    members = stored(map_batches(texts, name_sets, schema), "members")
+    counts = count_in_sketch(texts.select("text"), lambda batch: np.concatenate([np.zeros(0, np.uint64), *shingle_sets(column(batch, "text"))]))
+    frequency = spark.sparkContext.broadcast((15 * np.log2(counts + np.float32(1))).astype(np.uint8))  # fine steps, in a byte each
 
     def distinct_sets(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
         return {set_key(s): in_global_order(s, frequency.value) for s in shingle_sets(column(batch, "text")) if len(s)}
@@ -231,40 +261,49 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     shared = map_batches(texts.select("text"), shared_shingles, "shingle long, set long")
     meetings = stored(shared.join(firsts, "shingle"), "meetings")
-    wanted = stored(meetings.select("set").distinct(), "wanted")
-    is_wanted = in_sketch(wanted)
 
-    def wanted_sets(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        sets = distinct_sets(batch)
-        sets = {key: s for (key, s), flag in zip(sets.items(), is_wanted(np.array([*sets], np.int64))) if flag}
-        if not sets:
-            return None
-        data = pa.array([s.tobytes() for s in sets.values()], pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array([*sets], pa.int64()), data], ["set", "shingles"])
+    def fetch_sets(groups: DataFrame, name: str) -> DataFrame:
+        """The shingles of all sets that ``groups`` has."""
+        is_wanted = in_sketch(groups.select("set"))
+
+        def wanted_sets(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+            sets = {set_key(s): s for s in shingle_sets(column(batch, "text")) if len(s)}
+            keys = np.array([*sets], np.int64)
+            keys = keys[is_wanted(keys)]
+            data = pa.array([in_global_order(sets[key], frequency.value).tobytes() for key in keys.tolist()], pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(keys), data], ["set", "shingles"]) if len(keys) else None
 
-    sets = stored(map_batches(texts.select("text"), wanted_sets, "set long, shingles binary"), "sets")
+        return stored(map_batches(texts.select("text"), wanted_sets, "set long, shingles binary"), name)
 
     # First round: every set with the first set that shares a rare shingle, in trees of bounded size.
+    met = members.join(meetings.select("set").distinct(), "set", "left_semi").dropDuplicates(["set"]).drop("doc_id")
+    met = stored(met, "met")
+    traits = group_traits(met, "set")
     pairs = meetings.where("set <> first").select("first", "set").distinct()
+    pairs = pairs.join(traits.withColumnRenamed("traits", "own"), "set").join(traits.withColumnRenamed("set", "first"), "first")
+    pairs = stored(pairs.where(could_link("own", "traits")).select("first", "set"), "pairs")
     sizes = pairs.groupBy("first").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
     pairs = pairs.join(sizes, "first").withColumn("group", F.expr("xxhash64(first, pmod(xxhash64(set), trees))"))
     trees = pairs.select("group", "set", F.lit(True).alias("stored"))
     against = pairs.select("group", F.col("first").alias("set"), F.lit(False).alias("stored")).distinct()
-    links = stored(compare_groups(stored(trees.unionAll(against), "groups-1"), sets), "links-1")
+    groups = stored(trees.unionAll(against), "groups-1")
+    links = stored(compare_groups(groups, fetch_sets(groups, "sets-1")), "links-1")
     roots = stored(connected_components(links, f"{folder}/components-1"), "roots-1")
 
     # Second round: groups that are still apart and meet at a rare shingle, the smaller against trees of the larger.
-    grouped = wanted.join(roots.withColumnRenamed("node", "set"), "set", "left").select("set", F.coalesce("root", "set").alias("root"))
-    grouped = stored(grouped, "grouped")
+    grouped = met.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    traits = stored(group_traits(grouped, "root"), "traits")
+    grouped = stored(grouped.select("set", "root"), "grouped")
     at = stored(meetings.select("shingle", "set").join(grouped, "set").select("shingle", "root").distinct(), "places")
-    several = at.groupBy("shingle").count().where("count > 1").select("shingle")
-    at = at.join(several, "shingle")
-    sizes = grouped.groupBy("root").agg(F.count("*").alias("size"))
-    at = at.join(sizes, "root")
-    apart = at.alias("x").join(at.alias("y"), "shingle").where("struct(x.size, x.root) < struct(y.size, y.root)")
-    apart = stored(
-        apart.select(F.col("x.root").alias("small"), F.col("y.root").alias("large"), F.expr("ceil(y.size / 1000)").alias("trees")).distinct(), "apart"
-    )
+    # Texts that share a passage share many shingles. Of shingles at which the same groups meet, one is enough.
+    names = [F.bit_xor(F.xxhash64("root", F.lit(i))).alias(f"name_{i}") for i in range(2)]
+    several = at.groupBy("shingle").agg(F.count("*").alias("groups"), *names).where("groups > 1")
+    several = several.groupBy("groups", "name_0", "name_1").agg(F.min("shingle").alias("shingle")).select("shingle")
+    at = stored(at.join(several, "shingle").join(traits, "root"), "several")
+    order = F.expr("struct(x.traits.size, x.root) < struct(y.traits.size, y.root)")
+    apart = at.alias("x").join(at.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & order & could_link("x.traits", "y.traits"))
+    trees = F.ceil(F.col("y.traits.size") / TREE_SETS).alias("trees")
+    apart = stored(apart.select(F.col("x.root").alias("small"), F.col("y.root").alias("large"), trees).distinct(), "apart")
     asked = apart.join(grouped.withColumnRenamed("root", "small"), "small").select("large", "trees", "set").distinct()
     loads = asked.groupBy("large", "trees").agg(F.ceil(F.count("*") / TREE_SETS).alias("loads"))
     asked = asked.join(loads.drop("trees"), "large").withColumn("load", F.expr("pmod(xxhash64(set), loads)"))
@@ -273,7 +312,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     held = held.select("tree", "large", F.expr("explode(sequence(0, loads - 1))").alias("load"), "set")
     group = F.xxhash64("large", "tree", "load").alias("group")
     both = held.select(group, "set", F.lit(True).alias("stored")).unionAll(asked.select(group, "set", F.lit(False).alias("stored")))
-    more = stored(compare_groups(stored(both, "groups-2"), sets), "links-2")
+    groups = stored(both, "groups-2")
+    more = stored(compare_groups(groups, fetch_sets(groups, "sets-2")), "links-2")
     if not more.isEmpty():
         roots = stored(connected_components(links.unionAll(more), f"{folder}/components-2"), "roots-2")
 

@@ -62,6 +62,15 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, table, copies):
     assert [tuple(r) for r in rows] == [(i, len(s), find(i)) for i, s in enumerate(sets)]
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_in_pairs(spark, table, prose, tmp_path, monkeypatch):
+    monkeypatch.setattr(ngram_join, "run_folder", lambda *_: str(tmp_path / "join"))
+    shared = prose(55, 104)
+    texts = [f"{shared} {prose(7000 + i, 25)}" for i in range(60)] + [f"{shared} {prose(7000, 24)} end"]
+    rows = ngram_join.near_duplicates(table(texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i % 60 for i in range(61)}
+    assert spark.read.parquet(str(tmp_path / "join" / "apart")).count() < 60  # of 1,770 pairs
+
+
 def test_prefix_tree_finds_all_links():
     rng = np.random.default_rng(4)
     base = rng.choice(10_000, 60, replace=False).astype(np.uint64)
