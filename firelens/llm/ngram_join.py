@@ -23,11 +23,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firelens.llm.texts import LOWER, column, find_words, hash_shingles, hash_words, map_batches, mix, shuffle_cleanup, small_batches, store, text_bytes
+from firelens.llm.texts import LOWER, column, find_words, hash_shingles, hash_words, map_batches, mix, release_memory, shuffle_cleanup, small_batches, store, text_bytes
 from firelens.operators.components import connected_components
 from firelens.session import run_folder, ship_package, table_path
 
@@ -40,10 +41,15 @@ OVERLAP, LENGTHS = 7, 3
 SKETCH_BITS = 24
 MOST = 65_535
 _SKETCH_ROWS = 64
+#: To find places where several sets meet, tasks sort places into ranges by their first ``RANGE_BITS`` bits and pass on
+#: the next 32 of each. What they find is marked by the first ``MARK_BITS`` bits of a place.
+RANGE_BITS, MARK_BITS = 10, 27
+#: Places that a task gathers before it passes them on.
+MOST_PLACES = 2_000_000
 #: Sets in one prefix tree, and sets compared with it together.
 TREE_SETS = 1000
 #: Columns of 64 parity bits each.
-PARITIES = [f"parity_{i}" for i in range(8)]
+PARITIES = [f"parity_{i}" for i in range(16)]
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -60,14 +66,20 @@ def set_key(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).astype(np.int64))
 
 
+def row_keys(ids: pa.Array, sets: np.ndarray) -> np.ndarray:
+    """A signed 64-bit number for each document, made of its id and its set."""
+    return mix(pc.fill_null(ids, 0).to_numpy().view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + sets.view(np.uint64)).view(np.int64)
+
+
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-def count_in_sketch(rows: DataFrame, hashes_of) -> np.ndarray:
-    """How many hashes fall into each of a fixed number of slots, over all rows, up to ``MOST``.
+def count_in_sketch(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], summary: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """How many hashes fall into each of a fixed number of slots, over all rows, up to ``MOST``, as ``summary`` puts it.
 
-    Each task counts its own rows, and Spark adds the counts up; the result always has the same size.
+    Each task counts its own rows, and Spark adds the counts up; the result always has the same size. Only the summary,
+    of a byte or less for each slot, comes to Spark's driver.
     """
     ship_package(rows.sparkSession)
 
@@ -80,19 +92,36 @@ def count_in_sketch(rows: DataFrame, hashes_of) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(range(_SKETCH_ROWS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
 
     def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, part = 0, 0
+        total, part = np.zeros((1 << SKETCH_BITS) // _SKETCH_ROWS, np.int64), 0
         for batch in parts:
             part = column(batch, "part")[0].as_py()
             for counts in column(batch, "counts"):
-                total = np.minimum(total + np.frombuffer(counts.as_py(), np.uint16).astype(np.int64), MOST)
-        counts = np.asarray(total, np.uint16).tobytes()
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([counts], pa.binary())], ["part", "counts"])
+                total = np.minimum(total + np.frombuffer(counts.as_py(), np.uint16), MOST)
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([summary(total).tobytes()], pa.binary())], ["part", "counts"])
 
     schema = "part int, counts binary"
     parts = rows.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema)
-    with shuffle_cleanup(rows.sparkSession):
-        found = {part: np.frombuffer(counts, np.uint16) for part, counts in parts.collect()}
-    return np.concatenate([found[i] for i in range(_SKETCH_ROWS)]) if found else np.zeros(1 << SKETCH_BITS, np.uint16)
+    return _collect_parts(parts, _SKETCH_ROWS, len(summary(np.zeros((1 << SKETCH_BITS) // _SKETCH_ROWS, np.int64))))
+
+
+def _collect_parts(parts: DataFrame, n: int, size: int) -> np.ndarray:
+    """``n`` numbered parts of ``size`` bytes in a row; a part that is missing is all zeros."""
+    whole = np.zeros((n, size), np.uint8)
+    with shuffle_cleanup(parts.sparkSession):
+        for part, data in parts.select("*").collect():  # a new query, as an older one would keep its files
+            whole[part] = np.frombuffer(data, np.uint8)
+    return whole.ravel()
+
+
+def _marked(spark: SparkSession, bits: np.ndarray, n_bits: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for numbers whose first ``n_bits`` bits are the place of a bit that is set."""
+    sent = spark.sparkContext.broadcast(bits)
+
+    def test(numbers: np.ndarray) -> np.ndarray:
+        slots = (numbers.view(np.uint64) >> np.uint64(64 - n_bits)).astype(np.int64)
+        return (sent.value[slots >> 3] >> (7 - slots % 8).astype(np.uint8) & 1).astype(bool)
+
+    return test
 
 
 def in_sketch(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
@@ -100,14 +129,50 @@ def in_sketch(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
 
     It spares Spark from moving rows that a join would drop; what it sends to every task always has the same size.
     """
-    counts = count_in_sketch(keys, lambda batch: batch.column(0).to_numpy().view(np.uint64))
-    bits = keys.sparkSession.sparkContext.broadcast(np.packbits(counts > 0))
+    bits = count_in_sketch(keys, lambda batch: batch.column(0).to_numpy().view(np.uint64), lambda counts: np.packbits(counts > 0))
+    return _marked(keys.sparkSession, bits, SKETCH_BITS)
 
-    def test(numbers: np.ndarray) -> np.ndarray:
-        slots = _slots(numbers.view(np.uint64))
-        return (bits.value[slots >> 3] >> (7 - slots % 8).astype(np.uint8) & 1).astype(bool)
 
-    return test
+def found_twice(rows: DataFrame, places_of: Callable[[pa.RecordBatch], np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for places that ``places_of`` gives more than once over all rows: never wrong for these, rarely for others.
+
+    Most places belong to one set only. Four bytes for each are enough to tell, so this moves far less than rows with
+    whole numbers would.
+    """
+    ship_package(rows.sparkSession)
+    ranges = 1 << RANGE_BITS
+    bounds = np.arange(1, ranges, dtype=np.uint64) << np.uint64(64 - RANGE_BITS)
+
+    def pack(gathered: list[np.ndarray]) -> pa.RecordBatch:
+        places = np.sort(np.concatenate(gathered))
+        short = (places >> np.uint64(32 - RANGE_BITS)).astype(np.uint32)
+        parts = [part.tobytes() for part in np.split(short, np.searchsorted(places, bounds))]
+        return pa.RecordBatch.from_arrays([pa.array(range(ranges), pa.int32()), pa.array(parts, pa.binary())], ["part", "places"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: list[np.ndarray] = []
+        for batch in (part for whole in batches for part in small_batches(whole)):
+            gathered.append(places_of(batch))
+            if sum(map(len, gathered)) > MOST_PLACES:
+                yield pack(gathered)
+                gathered = []
+        if gathered:
+            yield pack(gathered)
+        del gathered
+        release_memory()
+
+    def mark(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, places = 0, []
+        for batch in parts:
+            part = column(batch, "part")[0].as_py()
+            places += [np.frombuffer(data.as_py(), np.uint32) for data in column(batch, "places")]
+        found = np.sort(np.concatenate(places))
+        marks = np.zeros(1 << (MARK_BITS - RANGE_BITS), bool)
+        marks[found[1:][found[1:] == found[:-1]] >> np.uint32(32 + RANGE_BITS - MARK_BITS)] = True
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(marks).tobytes()], pa.binary())], ["part", "marks"])
+
+    parts = rows.mapInArrow(gather, "part int, places binary").groupBy("part").applyInArrow(mark, "part int, marks binary")
+    return _marked(rows.sparkSession, _collect_parts(parts, ranges, 1 << (MARK_BITS - RANGE_BITS - 3)), MARK_BITS)
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
@@ -230,53 +295,63 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     def name_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(column(batch, "text"))
-        keys = pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())
+        keys = np.array([*map(set_key, sets)], np.int64)
+        named = pa.array(keys, mask=np.array([not len(s) for s in sets]))
         parities = map(pa.array, np.array([*map(parity_bits, sets)]).T.copy())
-        columns = [column(batch, "doc_id"), keys, pa.array([*map(len, sets)], pa.int64()), *parities]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "set", "n_shingles", *PARITIES])
+        ids = column(batch, "doc_id")
+        columns = [ids, named, pa.array(row_keys(ids, keys)), pa.array([*map(len, sets)], pa.int64()), *parities]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "set", "row", "n_shingles", *PARITIES])
 
-    schema = ", ".join(f"{name} long" for name in ["doc_id", "set", "n_shingles", *PARITIES])
+    schema = ", ".join(f"{name} long" for name in ["doc_id", "set", "row", "n_shingles", *PARITIES])
     members = stored(map_batches(texts, name_sets, schema), "members")
-    counts = count_in_sketch(texts.select("text"), lambda batch: np.concatenate([np.zeros(0, np.uint64), *shingle_sets(column(batch, "text"))]))
-    frequency = spark.sparkContext.broadcast((15 * np.log2(counts + np.float32(1))).astype(np.uint8))  # fine steps, in a byte each
+    # Copies have one set, so from here on one document for each set is enough.
+    is_first = in_sketch(members.where("set is not null").groupBy("set").agg(F.min("row").alias("row")).select("row"))
+    levels = count_in_sketch(
+        texts.select("text"),
+        lambda batch: np.concatenate([np.zeros(0, np.uint64), *shingle_sets(column(batch, "text"))]),
+        lambda counts: (15 * np.log2(counts + np.float32(1))).astype(np.uint8),  # fine steps, in a byte each
+    )
+    frequency = spark.sparkContext.broadcast(levels)
 
     def distinct_sets(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
-        return {set_key(s): in_global_order(s, frequency.value) for s in shingle_sets(column(batch, "text")) if len(s)}
+        """The batch's sets by their keys, mostly without those that another document stands for."""
+        sets = shingle_sets(column(batch, "text"))
+        keys = np.array([*map(set_key, sets)], np.int64)
+        return {int(keys[i]): sets[i] for i in np.flatnonzero(is_first(row_keys(column(batch, "doc_id"), keys))) if len(sets[i])}
 
-    def rare_shingles(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        sets = {key: meeting_places(s) for key, s in distinct_sets(batch).items()}
-        if not sets:
-            return None
-        keys = np.repeat(np.array([*sets], np.int64), [*map(len, sets.values())])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([*sets.values()]).view(np.int64)), pa.array(keys)], ["shingle", "set"])
+    def places(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Where the batch's sets can meet others, and the key of the set for each such place."""
+        sets = {key: meeting_places(in_global_order(s, frequency.value)) for key, s in distinct_sets(batch).items()}
+        keys = np.repeat(np.array([*sets], np.int64), np.array([*map(len, sets.values())], np.int64))
+        return np.concatenate([np.zeros(0, np.uint64), *sets.values()]), keys
 
-    rare = map_batches(texts.select("text"), rare_shingles, "shingle long, set long")
-    firsts = rare.groupBy("shingle").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last")
-    firsts = stored(firsts.select("shingle", "first"), "firsts")
-    is_shared = in_sketch(firsts.select("shingle"))
+    is_shared = found_twice(texts, lambda batch: places(batch)[0])
 
-    def shared_shingles(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        found = rare_shingles(batch)
-        return found and found.filter(pa.array(is_shared(column(found, "shingle").to_numpy())))
+    def shared_places(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found, keys = places(batch)
+        shared = is_shared(found)
+        return pa.RecordBatch.from_arrays([pa.array(found[shared].view(np.int64)), pa.array(keys[shared])], ["shingle", "set"])
 
-    shared = map_batches(texts.select("text"), shared_shingles, "shingle long, set long")
-    meetings = stored(shared.join(firsts, "shingle"), "meetings")
+    there = Window.partitionBy("shingle")
+    meetings = map_batches(texts, shared_places, "shingle long, set long")
+    meetings = meetings.withColumns({"first": F.min("set").over(there), "last": F.max("set").over(there)})
+    meetings = stored(meetings.where("first < last").drop("last"), "meetings")
 
-    def fetch_sets(groups: DataFrame, name: str) -> DataFrame:
+    def fetch_sets(groups: DataFrame) -> DataFrame:
         """The shingles of all sets that ``groups`` has."""
         is_wanted = in_sketch(groups.select("set"))
 
         def wanted_sets(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-            sets = {set_key(s): s for s in shingle_sets(column(batch, "text")) if len(s)}
+            sets = distinct_sets(batch)
             keys = np.array([*sets], np.int64)
             keys = keys[is_wanted(keys)]
             data = pa.array([in_global_order(sets[key], frequency.value).tobytes() for key in keys.tolist()], pa.binary())
             return pa.RecordBatch.from_arrays([pa.array(keys), data], ["set", "shingles"]) if len(keys) else None
 
-        return stored(map_batches(texts.select("text"), wanted_sets, "set long, shingles binary"), name)
+        return map_batches(texts, wanted_sets, "set long, shingles binary")
 
     # First round: every set with the first set that shares a rare shingle, in trees of bounded size.
-    met = members.join(meetings.select("set").distinct(), "set", "left_semi").dropDuplicates(["set"]).drop("doc_id")
+    met = members.join(meetings.select("set").distinct(), "set", "left_semi").dropDuplicates(["set"]).drop("doc_id", "row")
     met = stored(met, "met")
     traits = group_traits(met, "set")
     pairs = meetings.where("set <> first").select("first", "set").distinct()
@@ -287,7 +362,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     trees = pairs.select("group", "set", F.lit(True).alias("stored"))
     against = pairs.select("group", F.col("first").alias("set"), F.lit(False).alias("stored")).distinct()
     groups = stored(trees.unionAll(against), "groups-1")
-    links = stored(compare_groups(groups, fetch_sets(groups, "sets-1")), "links-1")
+    links = stored(compare_groups(groups, fetch_sets(groups)), "links-1")
     roots = stored(connected_components(links, f"{folder}/components-1"), "roots-1")
 
     # Second round: groups that are still apart and meet at a rare shingle, the smaller against trees of the larger.
@@ -313,7 +388,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     group = F.xxhash64("large", "tree", "load").alias("group")
     both = held.select(group, "set", F.lit(True).alias("stored")).unionAll(asked.select(group, "set", F.lit(False).alias("stored")))
     groups = stored(both, "groups-2")
-    more = stored(compare_groups(groups, fetch_sets(groups, "sets-2")), "links-2")
+    more = stored(compare_groups(groups, fetch_sets(groups)), "links-2")
     if not more.isEmpty():
         roots = stored(connected_components(links.unionAll(more), f"{folder}/components-2"), "roots-2")
 

@@ -71,6 +71,24 @@ def test_texts_that_only_share_a_passage_are_not_compared_in_pairs(spark, table,
     assert spark.read.parquet(str(tmp_path / "join" / "apart")).count() < 60  # of 1,770 pairs
 
 
+def test_places_found_twice_are_told_from_others(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "MOST_PLACES", 300)  # so that each task passes places on several times
+    numbers = np.random.default_rng(6).integers(-(1 << 63), 1 << 63, 4000)
+    rows = spark.createDataFrame([(int(n),) for n in [*numbers, *numbers[:500]]], "place long").repartition(3)
+    marked = ngram_join.found_twice(rows, lambda batch: batch.column(0).to_numpy().view(np.uint64))(numbers)
+    assert marked[:500].all() and marked[500:].sum() < 10
+
+
+def test_two_long_texts_without_a_link_are_told_apart_by_their_parity_bits(spark):
+    rng = np.random.default_rng(8)
+    shared, own = rng.integers(0, 1 << 63, 400, dtype=np.uint64), rng.integers(0, 1 << 63, (2, 1000), dtype=np.uint64)
+    sets = [np.concatenate([shared, rest]) for rest in own]
+    rows = [(i, len(s), *map(int, ngram_join.parity_bits(s))) for i, s in enumerate(sets)]
+    traits = ngram_join.group_traits(spark.createDataFrame(rows, ["set", "n_shingles", *ngram_join.PARITIES]), "set")
+    pairs = traits.alias("x").join(traits.alias("y"), ngram_join.could_link("x.traits", "y.traits"))
+    assert {(a, b) for a, _, b, _ in pairs.collect()} == {(0, 0), (1, 1)}
+
+
 def test_prefix_tree_finds_all_links():
     rng = np.random.default_rng(4)
     base = rng.choice(10_000, 60, replace=False).astype(np.uint64)
