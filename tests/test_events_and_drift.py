@@ -54,6 +54,14 @@ def test_events_equal_a_search_from_spot_to_spot(spark):
     assert events.fire_events(_clean(spark, rows[-2:])).collect() == []
 
 
+def test_only_spots_between_blocks_are_linked_across_tasks(spark, monkeypatch):
+    edges = []
+    monkeypatch.setattr(events, "connected_components", lambda rows, folder, join=events.connected_components: edges.append(rows.count()) or join(rows, folder))
+    rows = [(DAY, 20 + i // 40 / 100, -100 + i % 40 / 100, 1.0, 0) for i in range(1600)]
+    (event,) = events.fire_events(_clean(spark, rows)).collect()
+    assert event.detections == event.cells == 1600 and edges[0] < 400
+
+
 def test_scores_are_null_where_cells_are_alike(spark):
     rows = [(DAY, 20.0, -100.0 + i, 1.0, 0) for i in range(4)] + [(DAY, 20.0, -100.0, 1.0, 2)]
     found = density.significant_hotspots(_clean(spark, rows)).collect()
