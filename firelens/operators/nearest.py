@@ -61,6 +61,26 @@ def _largest_gap(axis: str) -> Column:
     return F.greatest(F.col(f"place_high_{axis}") - F.col(f"own_low_{axis}"), F.col(f"own_high_{axis}") - F.col(f"place_low_{axis}"))
 
 
+def _near_cells(pairs: DataFrame | None, mine: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Cells of positions with each cell of places that may hold the nearest place of any of them.
+
+    ``pairs`` has the same for the larger cells above, with the square of how far away such a place can be.
+    """
+    if pairs is None:
+        met, together = mine.join(theirs, F.col("own_above") == F.col("place_above")), ["own"]
+    else:
+        # Cells of positions split up last, when all rows of the larger cell are in one task: the rows that come of it
+        # are by far the most, and need not move again. Geometry bounds their number for each larger cell. The number of
+        # tasks is fixed, as Spark would otherwise merge them by the size of the rows before that.
+        tasks = int(mine.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        met, together = pairs.join(theirs, "place_above").repartition(tasks, "own_above").join(mine, "own_above"), ["own_above", "own"]
+        met = met.where(_squares(_least_gap) <= F.col("reach_above") * (1 + 1e-9) + 1e-15)
+    met = met.select("own_above", "own", "place", _squares(_least_gap).alias("least"), _squares(_largest_gap).alias("largest"))
+    # The margin covers rounding of coordinates, about a nanometre.
+    near = met.withColumn("reach", F.min("largest").over(Window.partitionBy(*together))).where("sqrt(least) <= sqrt(reach) + 1e-15")
+    return near.selectExpr("own as own_above", "place as place_above", "reach as reach_above")
+
+
 def nearest_places(positions: DataFrame, places: DataFrame, label: str) -> DataFrame:
     """For each different position, the distance to the nearest place and that place's label.
 
@@ -73,21 +93,12 @@ def nearest_places(positions: DataFrame, places: DataFrame, label: str) -> DataF
 
     pairs, above = None, None
     for level in LEVELS:
-        mine, theirs = _cells(own, "own", level, above), _cells(known, "place", level, above)
-        if pairs is None:
-            met = mine.join(theirs, F.col("own_above") == F.col("place_above"))
-        else:
-            met = pairs.join(mine, "own_above").join(theirs, "place_above")
-        met = met.select("own", "place", _squares(_least_gap).alias("least"), _squares(_largest_gap).alias("largest"))
-        reach = F.min("largest").over(Window.partitionBy("own"))
-        # The margin covers rounding of coordinates, about a nanometre.
-        near = met.withColumn("reach", reach).where("sqrt(least) <= sqrt(reach) + 1e-15")
-        pairs = near.select(F.col("own").alias("own_above"), F.col("place").alias("place_above")).checkpoint()
+        pairs = _near_cells(pairs, _cells(own, "own", level, above), _cells(known, "place", level, above)).checkpoint()
         above = level
 
     last = own.select(_cell(above).alias("own_above"), "latitude", "longitude")
     place = known.select(_cell(above).alias("place_above"), F.col("latitude").alias("place_lat"), F.col("longitude").alias("place_lon"), label)
-    found = pairs.join(last, "own_above").join(place, "place_above")
+    found = pairs.drop("reach_above").join(last, "own_above").join(place, "place_above")
     found = found.withColumn("distance_km", distance_km("latitude", "longitude", "place_lat", "place_lon"))
     order = F.struct(F.round("distance_km", SAME_KM_DECIMALS), F.col(label), F.col("distance_km"))
     return found.groupBy("latitude", "longitude").agg(F.min(order).alias("first")).select("latitude", "longitude", "first.distance_km", f"first.{label}")

@@ -46,6 +46,15 @@ def test_nearest_places_equal_a_look_at_all(spark):
     assert nearest.nearest_places(positions, known.limit(0), "kind").collect() == []
 
 
+def test_rows_of_split_cells_stay_where_they_are(spark, capsys):
+    places = nearest._on_sphere(spark.range(500).selectExpr("id % 25 + 0.5 as latitude", "id / 9 as longitude"))
+    pairs = nearest._near_cells(None, nearest._cells(places, "own", 3, None), nearest._cells(places, "place", 3, None)).checkpoint()
+    nearest._near_cells(pairs, nearest._cells(places, "own", 6, 3), nearest._cells(places, "place", 6, 3)).explain()
+    plan = capsys.readouterr().out
+    window, join = plan.index("Window"), plan.index("Join")
+    assert window < join and "Exchange" not in plan[window:join]
+
+
 def _raw(spark, rows, feed: bool):
     """Raw detections from (batch, received, date, time, latitude, longitude, frp)."""
     fields = S.FEED_DETECTION if feed else S.RAW_DETECTION
