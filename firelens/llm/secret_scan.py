@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firelens.llm.texts import Remembered, column, cut_words, map_batches
+from firelens.llm.texts import Remembered, column, cut_words, map_batches, release_memory
 from firelens.session import table_path
 
 #: Kinds of spans, in their order where they start together.
@@ -175,8 +175,10 @@ def learn_field(documents: DataFrame) -> Field | None:
             unusual = np.flatnonzero(shapes[:, [*SHAPES].index("digit")].astype(bool) & (own == OUTSIDE))
             for at in {*np.flatnonzero(own == BEGIN)[:3].tolist(), *unusual[:1].tolist(), len(words) // 2}:
                 at = min(max(at, CONTEXT), len(words) - CONTEXT - 1)
-                rows.append(x[at - CONTEXT : at + CONTEXT + 1])
-                tags.append(own[at - CONTEXT : at + CONTEXT + 1])
+                # Copies, as a part of an array would keep the features of the whole text in memory.
+                rows.append(x[at - CONTEXT : at + CONTEXT + 1].copy())
+                tags.append(own[at - CONTEXT : at + CONTEXT + 1].copy())
+        release_memory()
     return fit_field(rows, tags) if any((own != OUTSIDE).any() for own in tags) else None
 
 

@@ -110,6 +110,14 @@ def test_the_field_learns_from_matches(spark, table, prose):
     assert secret_scan.learn_field(table([plain])) is None
 
 
+def test_field_learns_from_short_rows_without_keeping_whole_texts(table, monkeypatch):
+    seen = []
+    monkeypatch.setattr(secret_scan, "fit_field", lambda rows, tags: seen.extend([*rows, *tags]))
+    words = " ".join(f"word{i}" for i in range(500))
+    secret_scan.learn_field(table([f"{words} password=a1b2c3d4e5f6 {words}", words]))  # made up for this test
+    assert seen and all(part.base is None for part in seen)
+
+
 def test_best_tags_equal_trying_all():
     rng = np.random.default_rng(3)
     field = secret_scan.Field(np.zeros((0, 3)), rng.normal(size=(3, 3)))
