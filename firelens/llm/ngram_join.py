@@ -75,11 +75,24 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts of two bytes each, as a bit for each that is not zero, followed by these."""
+    return np.packbits(counts > 0).tobytes() + counts[counts > 0].tobytes()
+
+
+def unpack_counts(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` counts, a multiple of eight, that ``pack_counts`` packed."""
+    counts = np.zeros(n, np.uint16)
+    counts[np.unpackbits(np.frombuffer(data, np.uint8, n // 8)).astype(bool)] = np.frombuffer(data, np.uint16, offset=n // 8)
+    return counts
+
+
 def count_in_sketch(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], summary: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """How many hashes fall into each of a fixed number of slots, over all rows, up to ``MOST``, as ``summary`` puts it.
 
-    Each task counts its own rows, and Spark adds the counts up; the result always has the same size. Only the summary,
-    of a byte or less for each slot, comes to Spark's driver.
+    Each task counts its own rows, and Spark adds the counts up; the result always has the same size. Few slots are
+    filled in one task, so it passes on a bit for each slot and counts of the filled ones only, part by part. Only the
+    summary, of a byte or less for each slot, comes to Spark's driver.
     """
     ship_package(rows.sparkSession)
 
@@ -88,15 +101,17 @@ def count_in_sketch(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.nd
         for batch in (part for whole in batches for part in small_batches(whole)):
             slots, counts = np.unique(_slots(hashes_of(batch)), return_counts=True)
             total[slots] = np.minimum(counts + total[slots], MOST)
-        parts = [part.tobytes() for part in np.split(total, _SKETCH_ROWS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(_SKETCH_ROWS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+        for i, part in enumerate(np.split(total, _SKETCH_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([pack_counts(part)], pa.binary())], ["part", "counts"])
+        del total, part
+        release_memory()
 
     def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, part = np.zeros((1 << SKETCH_BITS) // _SKETCH_ROWS, np.int64), 0
         for batch in parts:
             part = column(batch, "part")[0].as_py()
             for counts in column(batch, "counts"):
-                total = np.minimum(total + np.frombuffer(counts.as_py(), np.uint16), MOST)
+                total = np.minimum(total + unpack_counts(counts.as_py(), len(total)), MOST)
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([summary(total).tobytes()], pa.binary())], ["part", "counts"])
 
     schema = "part int, counts binary"
@@ -133,6 +148,16 @@ def in_sketch(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return _marked(keys.sparkSession, bits, SKETCH_BITS)
 
 
+def pack_sorted(numbers: np.ndarray) -> bytes:
+    """Steps between sorted 32-bit numbers, first bytes first, then second ones and so on, as high ones are mostly zero."""
+    return np.diff(numbers, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    """The numbers that ``pack_sorted`` packed."""
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def found_twice(rows: DataFrame, places_of: Callable[[pa.RecordBatch], np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
     """A test for places that ``places_of`` gives more than once over all rows: never wrong for these, rarely for others.
 
@@ -144,9 +169,10 @@ def found_twice(rows: DataFrame, places_of: Callable[[pa.RecordBatch], np.ndarra
     bounds = np.arange(1, ranges, dtype=np.uint64) << np.uint64(64 - RANGE_BITS)
 
     def pack(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        places = np.sort(np.concatenate(gathered))
+        places = np.concatenate(gathered)
+        places.sort()
         short = (places >> np.uint64(32 - RANGE_BITS)).astype(np.uint32)
-        parts = [part.tobytes() for part in np.split(short, np.searchsorted(places, bounds))]
+        parts = [pack_sorted(part) for part in np.split(short, np.searchsorted(places, bounds))]
         return pa.RecordBatch.from_arrays([pa.array(range(ranges), pa.int32()), pa.array(parts, pa.binary())], ["part", "places"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +191,7 @@ def found_twice(rows: DataFrame, places_of: Callable[[pa.RecordBatch], np.ndarra
         part, places = 0, []
         for batch in parts:
             part = column(batch, "part")[0].as_py()
-            places += [np.frombuffer(data.as_py(), np.uint32) for data in column(batch, "places")]
+            places += [unpack_sorted(data.as_py()) for data in column(batch, "places")]
         found = np.sort(np.concatenate(places))
         marks = np.zeros(1 << (MARK_BITS - RANGE_BITS), bool)
         marks[found[1:][found[1:] == found[:-1]] >> np.uint32(32 + RANGE_BITS - MARK_BITS)] = True

@@ -71,6 +71,27 @@ def test_texts_that_only_share_a_passage_are_not_compared_in_pairs(spark, table,
     assert spark.read.parquet(str(tmp_path / "join" / "apart")).count() < 60  # of 1,770 pairs
 
 
+def test_counts_of_few_filled_slots_are_packed_small():
+    counts = np.zeros(4096, np.uint16)
+    assert not ngram_join.unpack_counts(ngram_join.pack_counts(counts), 4096).any()
+    counts[[0, 7, 4095]] = 1, 300, ngram_join.MOST
+    packed = ngram_join.pack_counts(counts)
+    assert len(packed) < counts.nbytes / 15 and (ngram_join.unpack_counts(packed, 4096) == counts).all()
+
+
+def test_sorted_numbers_are_packed_so_that_they_compress():
+    numbers = np.sort(np.random.default_rng(3).integers(0, 1 << 32, 3000, dtype=np.uint32))
+    packed = ngram_join.pack_sorted(numbers)
+    assert (ngram_join.unpack_sorted(packed) == numbers).all() and not len(ngram_join.unpack_sorted(ngram_join.pack_sorted(numbers[:0])))
+    assert len(pa.compress(packed, "lz4", asbytes=True)) < 0.8 * len(pa.compress(numbers.tobytes(), "lz4", asbytes=True))
+
+
+def test_sketch_adds_up_the_counts_of_all_tasks(spark):
+    rows = spark.range(0, 6000, 1, 3).selectExpr("xxhash64(id % 2000) as hash")
+    sketch = ngram_join.count_in_sketch(rows, lambda b: b.column(0).to_numpy().view(np.uint64), lambda counts: counts.astype(np.uint8))
+    assert sketch.sum() == 6000 and sketch[ngram_join._slots(rows.toPandas()["hash"].to_numpy().view(np.uint64))].min() == 3
+
+
 def test_places_found_twice_are_told_from_others(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "MOST_PLACES", 300)  # so that each task passes places on several times
     numbers = np.random.default_rng(6).integers(-(1 << 63), 1 << 63, 4000)
